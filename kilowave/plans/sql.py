@@ -160,7 +160,7 @@ GROUP BY b.area, b.feed"""
 
 _TRIALS_CTE = """
 scored AS (
-    SELECT DISTINCT study, trial, rmse FROM tuning_trials WHERE state = 'COMPLETE' AND rmse IS NOT NULL
+    SELECT DISTINCT study, trial, rmse, params FROM tuning_trials WHERE state = 'COMPLETE' AND rmse IS NOT NULL
 )"""
 
 TUNING_HISTORY_SQL = "WITH " + _TRIALS_CTE + """
@@ -170,11 +170,11 @@ FROM scored"""
 
 BEST_TRIAL_SQL = "WITH " + _TRIALS_CTE + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY study ORDER BY rmse, trial) AS rn FROM scored)
-SELECT study, trial, rmse FROM ranked WHERE rn = 1"""
+SELECT study, trial, rmse, params FROM ranked WHERE rn = 1"""
 
 MODEL_CATALOG_SQL = """
 SELECT model_name, model_kind, horizon_h, len(features) AS n_features,
-       coalesce(json_valid(params_json) AND json_type(params_json::JSON) = 'OBJECT', false) AS params_ok, saved_at
+       coalesce(json_valid(params_json) AND ltrim(params_json) LIKE '{%', false) AS params_ok, saved_at
 FROM model_bundles
 WHERE has_model_file AND has_engine_file AND has_feature_file AND features IS NOT NULL AND len(features) > 0"""
 

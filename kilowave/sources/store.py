@@ -106,14 +106,22 @@ def load_lines(spark: SparkSession, store: str, feed_points: DataFrame, feed_bat
     return upsert(spark, store, rows)
 
 
-def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list[str] | None = None) -> DataFrame:
+def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list[str] | None = None,
+           store_path: str | None = None) -> DataFrame:
     """The observation store built from every landed line of ``tables_dir``.
 
     Optional ``fetched_before`` (an instant) and ``jobs`` restrict the lines to
-    batches fetched before that time or of those job kinds.  The result is
-    written once per session and input state, and read back from storage.
+    batches fetched before that time or of those job kinds.  Without
+    ``store_path`` the result is written once per session and input state (a
+    shared, read-only store); with it, the store is built at that path so the
+    caller may upsert into it.
     """
     workspace.ensure_utc(spark)
+    if store_path is not None:
+        fp, fb = batch_filter(tables.read_table(spark, tables_dir, "feed_points"),
+                              tables.read_table(spark, tables_dir, "feed_batches"),
+                              fetched_before=fetched_before, jobs=jobs)
+        return load_lines(spark, store_path, fp, fb, quarantine_path=f"{store_path}/_quarantine")
     inputs = [tables.table_path(tables_dir, "feed_points"), tables.table_path(tables_dir, "feed_batches")]
     key = (spark.sparkContext.applicationId, workspace.input_stamp(spark, inputs), str(fetched_before),
            tuple(jobs or ()))
@@ -131,10 +139,10 @@ def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list
     return out
 
 
-def quarantine_of(spark: SparkSession, store_df: DataFrame) -> DataFrame:
-    """Quarantined lines written next to the store a DataFrame was read from."""
-    path = store_df.inputFiles()[0].split("/v0")[0] if store_df.inputFiles() else None
-    return spark.read.parquet(f"{path}/_quarantine")
+def store_path_of(tables_dir_store: DataFrame) -> str | None:
+    """Folder of the store a DataFrame was read from (None for an empty store)."""
+    files = tables_dir_store.inputFiles()
+    return files[0].split("/v0")[0] if files else None
 
 
 def batch_filter(feed_points: DataFrame, feed_batches: DataFrame, fetched_before=None, fetched_from=None,
