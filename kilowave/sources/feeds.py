@@ -20,7 +20,7 @@ then runs without another shuffle of the raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowave.functions.values import finite
@@ -46,28 +46,6 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def parse_instant(text: Column) -> Column:
-    """Parse validated ISO-8601 text with a 'Z' or +-HH:MM offset into a UTC instant.
-
-    Impossible dates and times (30 February, hour 24) give NULL: the parser
-    resolves strictly.
-    """
-    t = trimmed(text)
-    norm = F.regexp_replace(F.regexp_replace(t, " ", "T"), "Z$", "+00:00")
-    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(t.rlike(INSTANT_TEXT), parsed)
-
-
-def reject_reason(text: Column, ts: Column) -> Column:
-    """Why a line cannot be loaded, or NULL for a valid line."""
-    t = trimmed(text)
-    return (
-        F.when(t.isNull() | (t == ""), F.lit("empty"))
-        .when(~t.rlike(INSTANT_TEXT), F.lit("bad_format"))
-        .when(ts.isNull(), F.lit("impossible_instant"))
-    )
-
-
 def series_of(feed: Column, psr_code: Column) -> Column:
     """Panel series of a line, NULL for production types that are not modelled."""
     expr = None
@@ -78,23 +56,35 @@ def series_of(feed: Column, psr_code: Column) -> Column:
     return expr
 
 
+def with_parsed_time(feed_points: DataFrame) -> DataFrame:
+    """Lines with ``ts`` (NULL when unparsable), ``reason`` and a finite ``value``; no shuffle."""
+    t = trimmed(F.col("ts_text"))
+    norm = F.regexp_replace(F.regexp_replace(F.col("_t"), " ", "T"), "Z$", "+00:00")
+    ok = F.col("_t").rlike(INSTANT_TEXT)
+    parsed = F.when(ok, F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    reason = (F.when(F.col("_t").isNull() | (F.col("_t") == ""), F.lit("empty"))
+              .when(~ok, F.lit("bad_format"))
+              .when(F.col("ts").isNull(), F.lit("impossible_instant")))
+    return (feed_points.withColumn("_t", t).withColumn("ts", parsed).withColumn("reason", reason)
+            .withColumn("value", finite("value")).drop("_t"))
+
+
 def parse_lines(feed_points: DataFrame) -> DataFrame:
-    """Raw lines partitioned by batch, with ``ts``, ``reason`` and a finite ``value``.
+    """Raw lines hash-partitioned by batch, with ``ts``, ``reason`` and a finite ``value``.
 
     Exact copies of a line (same ``batch_id`` and ``line_no``) are kept here;
     the per-column latest-line step below removes them without a shuffle.
     """
-    ts = parse_instant(F.col("ts_text"))
-    return (
-        feed_points.repartition("batch_id")
-        .withColumn("ts", ts)
-        .withColumn("reason", reject_reason(F.col("ts_text"), F.col("ts")))
-        .withColumn("value", finite("value"))
-    )
+    return with_parsed_time(feed_points.repartition("batch_id"))
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be loaded, one row per distinct (batch_id, line_no)."""
+def quarantine(feed_points: DataFrame) -> DataFrame:
+    """Lines that cannot be loaded, one row per distinct (batch_id, line_no), with the reason.
+
+    Read straight from the landed lines (a filtered scan of five columns), so
+    it never shuffles the valid lines.
+    """
+    lines = with_parsed_time(feed_points.select("batch_id", "line_no", "area", "feed", "ts_text", "value"))
     return (
         lines.where(F.col("reason").isNotNull())
         .groupBy("batch_id", "line_no")
@@ -121,28 +111,22 @@ def collapse_batches(lines: DataFrame) -> DataFrame:
     )
     keys = ["batch_id", "area", "feed", "psr_code", "ts"]
     per_label = valid.groupBy(*keys, "label_key").agg(F.max(F.struct("line_no", "value")).alias("w"))
-    labels = valid.groupBy("batch_id", "feed", "psr_code").agg(
-        F.count_distinct("label_key").cast("int").alias("n_columns")
-    )
-    per_instant = per_label.groupBy(*keys).agg(
+    batch_feed = Window.partitionBy("batch_id", "feed", "psr_code")
+    counted = per_label.withColumn("n_columns", F.size(F.collect_set("label_key").over(batch_feed)))
+    per_instant = counted.groupBy(*keys).agg(
         F.min("w.line_no").alias("line_no"),
+        F.max("n_columns").cast("int").alias("n_columns"),
         F.sum("w.value").alias("sum_value"),
         F.max("w.value").alias("one_value"),
     )
-    joined = per_instant.join(
-        labels,
-        (per_instant.batch_id == labels.batch_id)
-        & (per_instant.feed == labels.feed)
-        & per_instant.psr_code.eqNullSafe(labels.psr_code),
-    ).select(
-        *[per_instant[k] for k in keys],
-        per_instant.line_no,
-        labels.n_columns,
-        F.when(labels.n_columns >= 2, F.coalesce(per_instant.sum_value, F.lit(0.0)))
-        .otherwise(per_instant.one_value)
+    return per_instant.select(
+        *keys,
+        "line_no",
+        "n_columns",
+        F.when(F.col("n_columns") >= 2, F.coalesce(F.col("sum_value"), F.lit(0.0)))
+        .otherwise(F.col("one_value"))
         .alias("value"),
     )
-    return joined
 
 
 def with_series_and_fetch_time(collapsed: DataFrame, feed_batches: DataFrame) -> DataFrame:

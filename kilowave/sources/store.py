@@ -99,10 +99,9 @@ def upsert(spark: SparkSession, store: str, new_rows: DataFrame) -> DataFrame:
 def load_lines(spark: SparkSession, store: str, feed_points: DataFrame, feed_batches: DataFrame,
                quarantine_path: str | None = None) -> DataFrame:
     """Parse, validate and map raw lines, quarantine the bad ones, upsert the rest."""
-    lines = feeds.parse_lines(feed_points)
     if quarantine_path is not None:
-        feeds.quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
-    rows = feeds.with_series_and_fetch_time(feeds.collapse_batches(lines), feed_batches)
+        feeds.quarantine(feed_points).write.mode("overwrite").parquet(quarantine_path)
+    rows = feeds.with_series_and_fetch_time(feeds.collapse_batches(feeds.parse_lines(feed_points)), feed_batches)
     return upsert(spark, store, rows)
 
 
@@ -139,12 +138,6 @@ def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list
     return out
 
 
-def store_path_of(tables_dir_store: DataFrame) -> str | None:
-    """Folder of the store a DataFrame was read from (None for an empty store)."""
-    files = tables_dir_store.inputFiles()
-    return files[0].split("/v0")[0] if files else None
-
-
 def batch_filter(feed_points: DataFrame, feed_batches: DataFrame, fetched_before=None, fetched_from=None,
                  jobs: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Restrict lines to batches matching a fetch-time range and job kinds (a semi join)."""
