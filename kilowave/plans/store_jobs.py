@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kilowave import SERIES, workspace
 from kilowave.functions import timefns
 from kilowave.plans.jobs import areas, observations
-from kilowave.sources import feeds, store, tables
+from kilowave.sources import bundles, feeds, store, tables
 from kilowave.sources.tables import small_table
 
 
@@ -179,8 +179,4 @@ def incremental_load(spark: SparkSession, tables_dir: str, as_of: str = "2024-12
 
 def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete, usable model bundles with their feature counts and whether their parameters parse."""
-    mb = tables.read_table(spark, tables_dir, "model_bundles")
-    usable = mb.where(F.col("has_model_file") & F.col("has_engine_file") & F.col("has_feature_file")
-                      & F.col("features").isNotNull() & (F.size("features") > 0))
-    return usable.select("model_name", "model_kind", "horizon_h", F.size("features").alias("n_features"),
-                         F.json_object_keys("params_json").isNotNull().alias("params_ok"), "saved_at")
+    return bundles.read_catalog(spark, tables_dir)
