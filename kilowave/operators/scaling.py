@@ -34,11 +34,28 @@ def fit_scaler(df: DataFrame, features: list[str], kind: str = "standard", split
     return fitted.withColumn("scale", F.when(F.col("scale") == 0, F.lit(1.0)).otherwise(F.col("scale")))
 
 
-def transform(df: DataFrame, scaler: DataFrame, features: list[str], keys=("area",)) -> DataFrame:
-    """``(x - center) / scale`` per key and feature; other columns pass through."""
-    wide = scaler.groupBy(*keys).pivot("feature", features).agg(F.first(F.struct("center", "scale")))
+def pooled_values(pooled: DataFrame) -> dict[str, tuple[float, float]]:
+    """A key-less scaler (one row per feature) as ``{feature: (center, scale)}``; bounded by the feature count."""
+    return {r["feature"]: (r["center"], r["scale"]) for r in pooled.select("feature", "center", "scale").collect()}
+
+
+def transform(df: DataFrame, scaler: DataFrame, features: list[str], keys=("area",),
+              fallback: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """``(x - center) / scale`` per key and feature; other columns pass through.
+
+    Keys without a fitted scaler (an area with no training rows) use the
+    ``fallback`` values when given, else their features become NULL.
+    """
+    wide = scaler.where(F.col(keys[0]).isNotNull()).groupBy(*keys).pivot("feature", features).agg(
+        F.first(F.struct("center", "scale")))
     wide = wide.select(*keys, *[F.col(f).alias(f"_sc_{f}") for f in features])
     j = df.join(small_table(wide, 1_000_000), list(keys), "left")
-    out = [((F.col(c) - F.col(f"_sc_{c}.center")) / F.col(f"_sc_{c}.scale")).alias(c) if c in features else F.col(c)
-           for c in df.columns]
-    return j.select(*out)
+
+    def scaled(c):
+        center, scale = F.col(f"_sc_{c}.center"), F.col(f"_sc_{c}.scale")
+        if fallback and c in fallback and fallback[c][0] is not None:
+            center = F.coalesce(center, F.lit(float(fallback[c][0])))
+            scale = F.coalesce(scale, F.lit(float(fallback[c][1] or 1.0)))
+        return ((F.col(c) - center) / scale).alias(c)
+
+    return j.select(*[scaled(c) if c in features else F.col(c) for c in df.columns])

@@ -43,12 +43,25 @@ PREDICTION_SCHEMA = StructType([StructField("area", StringType()), StructField("
                                 StructField("label", DoubleType()), StructField("prediction", DoubleType())])
 
 
+def fit_model_scaler(spark: SparkSession, rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per-area robust scaler fitted on train rows, plus a pooled row set (area NULL) for areas without any."""
+    per_area = scaling.fit_scaler(rows, names, "robust")
+    pooled = scaling.fit_scaler(rows.withColumn("_all", F.lit(None).cast("string")), names, "robust", keys=("_all",))
+    both = per_area.unionByName(pooled.withColumnRenamed("_all", "area"))
+    return workspace.materialize(both, workspace.new_dir(spark, "gbt-scaler"))
+
+
+def apply_model_scaler(rows: DataFrame, scaler: DataFrame, names: list[str]) -> DataFrame:
+    pooled = scaling.pooled_values(scaler.where(F.col("area").isNull()))
+    return scaling.transform(rows, scaler, names, fallback=pooled)
+
+
 def prepared_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Imputed wide training rows, robust-scaled with a train-fitted per-area scaler, and that scaler."""
+    """Imputed wide training rows, robust-scaled with a train-fitted scaler, and that scaler."""
     names = WIDE.feature_names()
     rows = impute(training_rows(spark, tables_dir, WIDE), names)
-    scaler = workspace.materialize(scaling.fit_scaler(rows, names, "robust"), workspace.new_dir(spark, "gbt-scaler"))
-    return scaling.transform(rows, scaler, names), scaler, names
+    scaler = fit_model_scaler(spark, rows, names)
+    return apply_model_scaler(rows, scaler, names), scaler, names
 
 
 def _has_rows(df: DataFrame) -> bool:
@@ -86,7 +99,7 @@ def score(spark: SparkSession, bundle: dict, rows: DataFrame) -> DataFrame:
         if col is None:
             raise ValueError(f"{bundle['kind']} needs one of {bundles.PERSISTENCE_KINDS[bundle['kind']]}")
         return rows.withColumn("prediction", F.col(col))
-    scaled = scaling.transform(rows, bundle["scaler"], bundle["features"])
+    scaled = apply_model_scaler(rows, bundle["scaler"], bundle["features"])
     return gbt.predict(bundle["model"], scaled)
 
 
@@ -240,14 +253,13 @@ def cross_validate(spark: SparkSession, tables_dir: str, n_splits: int = 5, hold
         w = Window.partitionBy("area").orderBy("ts")
         tr = fr.where(F.col("role") == "train").withColumn("_r", F.percent_rank().over(w))
         tr = tr.withColumn("split", F.when(F.col("_r") >= 1 - holdout, F.lit("val")).otherwise(F.lit("train")))
-        scaler = scaling.fit_scaler(tr, names, "robust")
-        scaler = workspace.materialize(scaler, workspace.new_dir(spark, f"cv-scaler-{k}"))
-        tr_s = scaling.transform(tr, scaler, names).persist()
+        scaler = fit_model_scaler(spark, tr, names)
+        tr_s = apply_model_scaler(tr, scaler, names).persist()
         fit_rows = gbt.label_present(tr_s.where(F.col("split") == "train"))
         val_rows = gbt.label_present(tr_s.where(F.col("split") == "val"))
         model, _ = gbt.fit_early_stopped(fit_rows, val_rows if _has_rows(val_rows) else None, names,
                                          gbt.BoostParams())
-        te = scaling.transform(fr.where(F.col("role") == "test"), scaler, names)
+        te = apply_model_scaler(fr.where(F.col("role") == "test"), scaler, names)
         pred = gbt.predict(model, te).select("label", "prediction")
         m = pred.agg(*evaluation.metric_columns()).withColumn("fold", F.lit(str(k)))
         results.append(m.select("fold", "mae", "rmse", "mape", "r2"))
