@@ -173,3 +173,17 @@ def order_search_group(pdf: pd.DataFrame, covariates: list[str], max_rows: int =
     if best is None:
         return pd.DataFrame({"area": [area], "p": [None], "d": [1], "q": [None], "aic": [np.nan]})
     return pd.DataFrame({"area": [area], "p": [best[1]], "d": [1], "q": [best[2]], "aic": [best[0]]})
+
+
+def forecaster(covariates: list[str], p: int = 1, q: int = 1):
+    """A per-area function for ``applyInPandas`` that fits and forecasts one area."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return forecast_group(pdf, covariates, p, q)
+    return run
+
+
+def order_searcher(covariates: list[str], max_rows: int = 5000):
+    """A per-area function for ``applyInPandas`` that ranks ARIMA orders by AIC."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return order_search_group(pdf, covariates, max_rows)
+    return run

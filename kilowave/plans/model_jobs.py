@@ -8,7 +8,6 @@ feature order, so training and live scoring share one path.
 
 from __future__ import annotations
 
-import functools
 import json
 
 import numpy as np
@@ -368,14 +367,14 @@ def arima_order_search(spark: SparkSession, tables_dir: str, covariates: list[st
     cov = list(covariates or EXOG)
     rows = _exog_rows(spark, tables_dir, cov)
     schema = "area string, p int, d int, q int, aic double"
-    fn = functools.partial(arimax.order_search_group, covariates=cov, max_rows=max_rows)
+    fn = arimax.order_searcher(cov, max_rows)
     return rows.groupBy("area").applyInPandas(fn, schema)
 
 
 def arimax_on(rows: DataFrame, covariates: list[str], p: int = 1, q: int = 1) -> DataFrame:
     """ARIMAX forecasts on any rows with ``area, ts, split, label`` and the covariates."""
     schema = "area string, ts timestamp, prediction double, status string"
-    fn = functools.partial(arimax.forecast_group, covariates=covariates, p=p, q=q)
+    fn = arimax.forecaster(covariates, p, q)
     return rows.groupBy("area").applyInPandas(fn, schema)
 
 
