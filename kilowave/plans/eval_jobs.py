@@ -11,8 +11,6 @@ from kilowave.plans import features as feat
 from kilowave.plans.jobs import training_rows, with_tz
 from kilowave.sources import tables
 
-DAY = F.expr("INTERVAL 24 HOURS")
-
 
 def persistence_daily_of(training: DataFrame, horizon: int = 24) -> DataFrame:
     """Prediction = ``price_lag_0`` for target ``ts + horizon`` hours."""
