@@ -78,15 +78,10 @@ def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams |
     valid = gbt.label_present(scaled.where(F.col("split") == "val"))
     if not _has_rows(train):
         return None
-    train = train.persist()
-    valid_rows = valid.persist() if _has_rows(valid) else None
-    model, best = gbt.fit_early_stopped(train, valid_rows, names, params)
+    model, best = gbt.fit_early_stopped(train, valid if _has_rows(valid) else None, names, params)
     path = workspace.new_dir(spark, "bundle-gbt")
     bundles.save_bundle(spark, path, "gbt_24h", "gbt", names, 24, model=model, scaler=scaler,
                         params={k: v for k, v in vars(params).items() if k != "extra"}, best_round=best)
-    train.unpersist()
-    if valid_rows is not None:
-        valid_rows.unpersist()
     _BUNDLES[key] = path
     return path
 
@@ -233,46 +228,45 @@ def forecast_timeline(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
 # --------------------------------------------------------------------------------------------
 
 
-def cross_validate(spark: SparkSession, tables_dir: str, n_splits: int = 5, holdout: float = 0.1) -> DataFrame:
+def cross_validate(spark: SparkSession, tables_dir: str, n_splits: int = 5, holdout: float = 0.1,
+                   parallelism: int = 5) -> DataFrame:
     """Boosted-tree metrics per expanding-window fold, then their mean and population std.
 
     Each fold trains on its training rows (pooled over areas), stops early on
     the last ``holdout`` share of each area's training rows in time, and is
-    scored on its test rows only.  Scalers are fitted on the fold's training rows.
+    scored on its test rows only.  Scalers are fitted on the fold's training
+    rows.  Up to ``parallelism`` folds are fitted at once.
     """
     names = WIDE.feature_names()
     rows = impute(training_rows(spark, tables_dir, WIDE), names)
     folds = splits.cv_folds_equal(rows.select("area", "ts"), n_splits)
-    folds = workspace.materialize(folds, workspace.new_dir(spark, "cv-folds"))
-    results = []
-    for k in range(1, n_splits + 1):
-        fr = folds.where(F.col("fold") == k).join(rows, ["area", "ts"])
+    folds = workspace.materialize(folds.join(rows, ["area", "ts"]), workspace.new_dir(spark, "cv-folds"))
+
+    def one_fold(k: int):
+        fr = folds.where(F.col("fold") == k)
         if not _has_rows(fr):
-            continue
+            return None
         w = Window.partitionBy("area").orderBy("ts")
         tr = fr.where(F.col("role") == "train").withColumn("_r", F.percent_rank().over(w))
         tr = tr.withColumn("split", F.when(F.col("_r") >= 1 - holdout, F.lit("val")).otherwise(F.lit("train")))
         scaler = fit_model_scaler(spark, tr, names)
-        tr_s = apply_model_scaler(tr, scaler, names).persist()
+        tr_s = apply_model_scaler(tr, scaler, names)
         fit_rows = gbt.label_present(tr_s.where(F.col("split") == "train"))
         val_rows = gbt.label_present(tr_s.where(F.col("split") == "val"))
         model, _ = gbt.fit_early_stopped(fit_rows, val_rows if _has_rows(val_rows) else None, names,
                                          gbt.BoostParams())
         te = apply_model_scaler(fr.where(F.col("role") == "test"), scaler, names)
-        pred = gbt.predict(model, te).select("label", "prediction")
-        m = pred.agg(*evaluation.metric_columns()).withColumn("fold", F.lit(str(k)))
-        results.append(m.select("fold", "mae", "rmse", "mape", "r2"))
-        tr_s.unpersist()
+        m = gbt.predict(model, te).agg(*evaluation.metric_columns()).first()
+        return (str(k), m["mae"], m["rmse"], m["mape"], m["r2"])
+
+    results = [r for r in gbt.run_concurrently(one_fold, list(range(1, n_splits + 1)), parallelism) if r]
     schema = StructType([StructField(c, StringType() if c == "fold" else DoubleType())
                          for c in ("fold", "mae", "rmse", "mape", "r2")])
-    if not results:
-        return spark.createDataFrame([], schema)
-    per_fold = results[0]
-    for r in results[1:]:
-        per_fold = per_fold.unionByName(r)
-    per_fold = workspace.materialize(per_fold, workspace.new_dir(spark, "cv-metrics"))
+    per_fold = spark.createDataFrame(results, schema)
     stats = [F.lit("mean").alias("fold")] + [F.avg(c).alias(c) for c in ("mae", "rmse", "mape", "r2")]
     spread = [F.lit("std").alias("fold")] + [F.stddev_pop(c).alias(c) for c in ("mae", "rmse", "mape", "r2")]
+    if not results:
+        return per_fold
     return per_fold.unionByName(per_fold.agg(*stats)).unionByName(per_fold.agg(*spread))
 
 
@@ -302,32 +296,44 @@ def sample_params(n_trials: int, seed: int = 42) -> list[dict]:
 
 
 def tune_gbt(spark: SparkSession, tables_dir: str, n_trials: int = 30, time_limit_s: float | None = None,
-             seed: int = 42) -> DataFrame:
-    """Seeded random search minimising validation RMSE; writes the trials table and best parameters."""
+             seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Seeded random search minimising validation RMSE; writes the trials table and best parameters.
+
+    Trials are drawn up front from the seed, so the set of trials and each
+    trial's score do not depend on how many run at once.  With a time limit,
+    trials not started before it passes are left out.
+    """
     import time as _time
 
     names = WIDE.feature_names()
     scaled, _, _ = prepared_rows(spark, tables_dir)
-    train = gbt.label_present(scaled.where(F.col("split") == "train")).persist()
-    valid = gbt.label_present(scaled.where(F.col("split") == "val")).persist()
+    train = gbt.label_present(scaled.where(F.col("split") == "train"))
+    valid = gbt.label_present(scaled.where(F.col("split") == "val"))
     ok = _has_rows(train) and _has_rows(valid)
     started = _time.monotonic()
-    out = []
-    for i, draw in enumerate(sample_params(n_trials, seed)):
+    fit_data = gbt.assembled(train, names) if ok else None
+    check_data = gbt.assembled(valid, names) if ok else None
+
+    def one_trial(item):
+        i, draw = item
         if time_limit_s is not None and _time.monotonic() - started > time_limit_s:
-            break
+            return None
         rmse = None
         if ok:
             p = gbt.BoostParams(max_trees=int(draw["n_estimators"]), learning_rate=draw["learning_rate"],
                                 max_depth=int(draw["max_depth"]), min_child_weight=int(draw["min_child_weight"]),
                                 subsample=draw["subsample"], colsample=draw["colsample"], gamma=draw["gamma"],
                                 seed=seed)
-            model = gbt.fit_pipeline(train, names, p, p.max_trees)
-            pred = gbt.predict(model, valid)
+            model = gbt.fit_assembled(fit_data, names, p, p.max_trees)
+            pred = model.stages[-1].transform(check_data)
             rmse = pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
-        out.append((i, [(k, float(v)) for k, v in draw.items()], rmse))
-    train.unpersist()
-    valid.unpersist()
+        return (i, [(k, float(v)) for k, v in draw.items()], rmse)
+
+    out = [t for t in gbt.run_concurrently(one_trial, list(enumerate(sample_params(n_trials, seed))), parallelism)
+           if t is not None]
+    if ok:
+        fit_data.unpersist()
+        check_data.unpersist()
     schema = StructType([StructField("trial", IntegerType()),
                          StructField("params", ArrayType(tables.PARAM)), StructField("rmse", DoubleType())])
     trials = spark.createDataFrame(out, schema)
