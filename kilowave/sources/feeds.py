@@ -41,9 +41,24 @@ GENERATION_SERIES = {"B19": "wind_onshore", "B18": "wind_offshore", "B16": "sola
 _NULL_LABEL = "\u0000"
 
 
+# Whitespace removed from both ends of instant text: space, tab, newline, vertical tab, form feed, return.
+BLANKS = " \t\n\u000b\f\r"
+
+
 def trimmed(text: Column) -> Column:
     """Text without leading and trailing whitespace."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(BLANKS))
+
+
+def instant_of(text: Column) -> Column:
+    """UTC instant of instant text already checked against ``INSTANT_TEXT``; NULL for no real instant.
+
+    The text always carries its own offset, so Spark's built-in string cast
+    reads it as an absolute instant whatever the session zone; an impossible
+    date (30 February, hour 24) or offset gives NULL.  The cast's hand-written
+    reader is several times faster than a pattern-based parser.
+    """
+    return text.try_cast("timestamp")
 
 
 def series_of(feed: Column, psr_code: Column) -> Column:
@@ -59,9 +74,8 @@ def series_of(feed: Column, psr_code: Column) -> Column:
 def with_parsed_time(feed_points: DataFrame) -> DataFrame:
     """Lines with ``ts`` (NULL when unparsable), ``reason`` and a finite ``value``; no shuffle."""
     t = trimmed(F.col("ts_text"))
-    norm = F.regexp_replace(F.regexp_replace(F.col("_t"), " ", "T"), "Z$", "+00:00")
     ok = F.col("_t").rlike(INSTANT_TEXT)
-    parsed = F.when(ok, F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    parsed = F.when(ok, instant_of(F.col("_t")))
     reason = (F.when(F.col("_t").isNull() | (F.col("_t") == ""), F.lit("empty"))
               .when(~ok, F.lit("bad_format"))
               .when(F.col("ts").isNull(), F.lit("impossible_instant")))
@@ -82,19 +96,16 @@ def quarantine(feed_points: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, one row per distinct (batch_id, line_no), with the reason.
 
     Read straight from the landed lines (a filtered scan of five columns), so
-    it never shuffles the valid lines.
+    it never shuffles the valid lines: the filter needs one trim, one pattern
+    test and one assembly per line, and only the few failing lines are
+    classified and de-duplicated.
     """
-    lines = with_parsed_time(feed_points.select("batch_id", "line_no", "area", "feed", "ts_text", "value"))
-    return (
-        lines.where(F.col("reason").isNotNull())
-        .groupBy("batch_id", "line_no")
-        .agg(
-            F.first("area").alias("area"),
-            F.first("feed").alias("feed"),
-            F.first("ts_text").alias("ts_text"),
-            F.first("reason").alias("reason"),
-        )
-    )
+    t = trimmed(F.col("ts_text"))
+    lines = feed_points.select("batch_id", "line_no", "area", "feed", "ts_text")
+    bad = lines.where(~F.coalesce(t.rlike(INSTANT_TEXT), F.lit(False)) | instant_of(t).isNull())
+    return with_parsed_time(bad.withColumn("value", F.lit(None).cast("double"))).where(
+        F.col("reason").isNotNull()).dropDuplicates(["batch_id", "line_no"]).select(
+        "batch_id", "line_no", "area", "feed", "ts_text", "reason")
 
 
 def collapse_batches(lines: DataFrame) -> DataFrame:
