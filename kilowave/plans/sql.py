@@ -180,3 +180,103 @@ WHERE has_model_file AND has_engine_file AND has_feature_file AND features IS NO
 
 INGEST_FEED_FILES_SQL = OBSERVATIONS_SQL
 BUILD_HOURLY_PANEL_SQL = HOURLY_PANEL_SQL
+
+_FREQUENCY_CTE = _OBSERVATIONS_CTE + r""",
+gaps AS (
+    SELECT area, series,
+           epoch(ts) - epoch(lag(ts) OVER (PARTITION BY area, series ORDER BY ts)) AS gap
+    FROM obs
+),
+gap_counts AS (
+    SELECT area, series, gap, count(*) AS n FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
+),
+freq AS (
+    SELECT s.area, s.series,
+           coalesce((SELECT g.gap FROM gap_counts g WHERE g.area = s.area AND g.series = s.series
+                     ORDER BY g.n DESC, g.gap LIMIT 1), 3600)::BIGINT AS step_s
+    FROM (SELECT DISTINCT area, series FROM obs) s
+)"""
+
+INFER_FREQUENCY_SQL = "WITH " + _FREQUENCY_CTE + "\nSELECT area, series, step_s FROM freq"
+
+COVERAGE_SQL = "WITH " + _FREQUENCY_CTE + """,
+stored AS (
+    SELECT area, series, count(DISTINCT ts) AS stored FROM obs
+    WHERE ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2025-01-01' GROUP BY ALL
+)
+SELECT f.area, f.series,
+       ceil((epoch(TIMESTAMP '2025-01-01') - epoch(TIMESTAMP '2024-01-01')) / f.step_s)::BIGINT AS expected,
+       coalesce(s.stored, 0) AS stored,
+       coalesce(s.stored, 0) / ceil((epoch(TIMESTAMP '2025-01-01') - epoch(TIMESTAMP '2024-01-01')) / f.step_s)
+           AS coverage
+FROM freq f LEFT JOIN stored s ON f.area = s.area AND f.series = s.series"""
+
+MISSING_RANGES_SQL = "WITH " + _FREQUENCY_CTE + """,
+grid AS (
+    SELECT area, series,
+           unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01' - INTERVAL 1 MICROSECOND,
+                                  to_seconds(step_s))) AS ts
+    FROM freq
+),
+missing AS (
+    SELECT g.area, g.series, g.ts FROM grid g
+    WHERE NOT EXISTS (SELECT 1 FROM obs o WHERE o.area = g.area AND o.series = g.series AND o.ts = g.ts)
+),
+marked AS (
+    SELECT *, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY area, series ORDER BY ts)) <= 3600
+                   THEN 0 ELSE 1 END AS brk
+    FROM missing
+),
+islands AS (
+    SELECT *, sum(brk) OVER (PARTITION BY area, series ORDER BY ts ROWS UNBOUNDED PRECEDING) AS isl FROM marked
+)
+SELECT area, series, min(ts) AS gap_start, max(ts) + INTERVAL 1 HOUR AS gap_end, count(*) AS n_missing
+FROM islands GROUP BY area, series, isl"""
+
+DATA_FRESHNESS_SQL = "WITH " + _OBSERVATIONS_CTE + """
+SELECT area, series, max(ts) AS newest_ts,
+       (epoch(TIMESTAMP '2025-01-01') - epoch(max(ts))) / 60.0 AS minutes,
+       (epoch(TIMESTAMP '2025-01-01') - epoch(max(ts))) / 60.0 > 65 AS stale
+FROM obs WHERE ts <= TIMESTAMP '2025-01-01' GROUP BY area, series"""
+
+_CLEAN_LOCAL_CTE = _PANEL_CTE + """,
+clean_local AS (
+    SELECT c.area, c.ts, a.country, timezone(a.tz, c.ts AT TIME ZONE 'UTC') AS lt
+    FROM clean c JOIN areas a ON c.area = a.area
+)"""
+
+CALENDAR_PARTS_SQL = "WITH " + _CLEAN_LOCAL_CTE + """
+SELECT area, ts, hour(lt)::INT AS hour, isodow(lt)::INT - 1 AS day_of_week, month(lt)::INT AS month,
+       dayofyear(lt)::INT AS day_of_year, quarter(lt)::INT AS quarter,
+       CASE WHEN isodow(lt) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM clean_local"""
+
+HOLIDAY_FLAGS_SQL = "WITH " + _CLEAN_LOCAL_CTE + """,
+days AS (SELECT DISTINCT country, holiday_date FROM holidays WHERE kind = 'national')
+SELECT c.area, c.ts,
+       CASE WHEN EXISTS (SELECT 1 FROM days d WHERE d.country = c.country AND d.holiday_date = c.lt::DATE)
+            THEN 1 ELSE 0 END AS is_holiday,
+       CASE WHEN EXISTS (SELECT 1 FROM days d WHERE d.country = c.country
+                         AND d.holiday_date = (timezone(a.tz, (c.ts + INTERVAL 24 HOUR) AT TIME ZONE 'UTC'))::DATE)
+            THEN 1 ELSE 0 END AS is_pre_holiday,
+       CASE WHEN EXISTS (SELECT 1 FROM days d WHERE d.country = c.country
+                         AND d.holiday_date = (timezone(a.tz, (c.ts - INTERVAL 24 HOUR) AT TIME ZONE 'UTC'))::DATE)
+            THEN 1 ELSE 0 END AS is_post_holiday
+FROM clean_local c JOIN areas a ON c.area = a.area"""
+
+LAG_FEATURES_SQL = "WITH " + _PANEL_CTE + """
+SELECT area, ts, coalesce(price, 0) AS price_lag_0,
+       coalesce(lag(price, 1) OVER w, 0) AS price_lag_1,
+       coalesce(lag(price, 24) OVER w, 0) AS price_lag_24,
+       coalesce(lag(price, 168) OVER w, 0) AS price_lag_168
+FROM clean WINDOW w AS (PARTITION BY area ORDER BY ts)"""
+
+SPLIT_SUMMARY_SQL = "WITH " + _PANEL_CTE + """,
+tagged AS (
+    SELECT c.area, c.ts,
+           CASE WHEN c.ts <= timezone(a.tz, TIMESTAMP '2023-12-31 00:00:00') AT TIME ZONE 'UTC' THEN 'train'
+                WHEN c.ts <= timezone(a.tz, TIMESTAMP '2024-06-30 00:00:00') AT TIME ZONE 'UTC' THEN 'val'
+                ELSE 'test' END AS split
+    FROM clean c JOIN areas a ON c.area = a.area
+)
+SELECT area, split, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rows FROM tagged GROUP BY area, split"""

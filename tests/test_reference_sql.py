@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kilowave.plans import eval_jobs, jobs, sql, store_jobs
+from kilowave.plans import eval_jobs, jobs, panel_jobs, sql, store_jobs
 from oracle import assert_same, duck
 
 CASES = {
@@ -19,6 +19,14 @@ CASES = {
     "tuning_history": (eval_jobs.tuning_history, sql.TUNING_HISTORY_SQL),
     "best_trial": (eval_jobs.best_trial, sql.BEST_TRIAL_SQL),
     "model_catalog": (store_jobs.model_catalog, sql.MODEL_CATALOG_SQL),
+    "infer_frequency": (panel_jobs.infer_frequency, sql.INFER_FREQUENCY_SQL),
+    "coverage": (panel_jobs.coverage, sql.COVERAGE_SQL),
+    "missing_ranges": (panel_jobs.missing_ranges, sql.MISSING_RANGES_SQL),
+    "data_freshness": (panel_jobs.data_freshness, sql.DATA_FRESHNESS_SQL),
+    "calendar_parts": (panel_jobs.calendar_parts, sql.CALENDAR_PARTS_SQL),
+    "holiday_flags": (panel_jobs.holiday_flags, sql.HOLIDAY_FLAGS_SQL),
+    "lag_features": (panel_jobs.lag_features, sql.LAG_FEATURES_SQL),
+    "split_summary": (panel_jobs.split_summary, sql.SPLIT_SUMMARY_SQL),
 }
 
 
