@@ -102,7 +102,7 @@ def lag_correlation(spark: SparkSession, tables_dir: str, features=("price_lag_0
         F.count_if(both).alias("n"), evaluation.correlation(F.col("x"), F.col("label")).alias("corr"))
 
 
-def persistence_diagnosis(spark: SparkSession, tables_dir: str, reference_r2: float = -0.09, r2_band: float = 0.1,
+def persistence_diagnosis(spark: SparkSession, tables_dir: str, typical_r2: float = -0.09, r2_band: float = 0.1,
                           bias_threshold: float = 10.0, corr_threshold: float = 0.3) -> DataFrame:
     """Why weekly persistence does poorly on the test split: bias, weak correlation, or other."""
     t = training_rows(spark, tables_dir, feat.WIDE_SPEC).where(
@@ -114,7 +114,7 @@ def persistence_diagnosis(spark: SparkSession, tables_dir: str, reference_r2: fl
         evaluation.correlation(x, y).alias("corr"),
         (F.lit(1.0) - F.try_divide(F.avg(e * e), F.when(F.var_pop(y) != 0, F.var_pop(y)))).alias("r2"))
     agg = agg.withColumn("diff", F.col("mean_label") - F.col("mean_lag"))
-    near = F.abs(F.col("r2") - reference_r2) <= r2_band
+    near = F.abs(F.col("r2") - typical_r2) <= r2_band
     reason = (F.when(near & (F.abs(F.col("diff")) > bias_threshold), F.lit("bias"))
               .when(near & (F.col("corr") < corr_threshold), F.lit("low_correlation"))
               .when(near, F.lit("other")))
