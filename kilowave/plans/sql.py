@@ -280,3 +280,74 @@ tagged AS (
     FROM clean c JOIN areas a ON c.area = a.area
 )
 SELECT area, split, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rows FROM tagged GROUP BY area, split"""
+
+_PANEL_COLUMNS = ("price", "load_forecast", "actual_load", "wind_onshore", "wind_offshore", "solar")
+
+
+def _interpolated(c: str, limit: int = 24) -> str:
+    """One panel column linearly interpolated in row position, at most ``limit`` rows into a gap."""
+    return f"""CASE WHEN {c} IS NOT NULL THEN {c}
+            WHEN {c}_pi IS NULL THEN NULL
+            WHEN pos - {c}_pi > {limit} THEN NULL
+            WHEN {c}_ni IS NULL THEN {c}_pv
+            ELSE {c}_pv + ({c}_nv - {c}_pv) * (pos - {c}_pi) / ({c}_ni - {c}_pi) END AS {c}"""
+
+
+def _neighbours(c: str) -> str:
+    """Previous and next non-NULL value and row position of one panel column."""
+    return f"""last_value(CASE WHEN {c} IS NOT NULL THEN {c} END IGNORE NULLS) OVER back AS {c}_pv,
+           last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER back AS {c}_pi,
+           first_value(CASE WHEN {c} IS NOT NULL THEN {c} END IGNORE NULLS) OVER ahead AS {c}_nv,
+           first_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER ahead AS {c}_ni"""
+
+
+INTERPOLATE_LINEAR_SQL = "WITH " + _PANEL_CTE + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY ts) AS pos FROM panel),
+around AS (
+    SELECT area, ts, pos, """ + ", ".join(_PANEL_COLUMNS) + """,
+           """ + ",\n           ".join(_neighbours(c) for c in _PANEL_COLUMNS) + """
+    FROM numbered
+    WINDOW back AS (PARTITION BY area ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           ahead AS (PARTITION BY area ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT area, ts,
+       """ + ",\n       ".join(_interpolated(c) for c in _PANEL_COLUMNS) + """
+FROM around"""
+
+OUTLIERS_IQR_SQL = "WITH " + _PANEL_CTE + """,
+q AS (
+    SELECT area, quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.75) AS p75
+    FROM panel WHERE price IS NOT NULL GROUP BY area
+)
+SELECT p.area, p.ts, p.price AS value,
+       coalesce(p.price < q.p25 - 3 * (q.p75 - q.p25) OR p.price > q.p75 + 3 * (q.p75 - q.p25), false) AS is_outlier
+FROM panel p LEFT JOIN q ON p.area = q.area"""
+
+_TRAINING_POSITIONS_CTE = _PANEL_CTE + """,
+labelled AS (
+    SELECT area, ts, lead(price, 24) OVER (PARTITION BY area ORDER BY ts) AS label FROM clean
+),
+positions AS (
+    SELECT area, ts, row_number() OVER (PARTITION BY area ORDER BY ts) - 1 AS pos,
+           count(*) OVER (PARTITION BY area) AS n
+    FROM labelled WHERE label IS NOT NULL
+),
+folds AS (SELECT unnest(range(1, 6)) AS fold)"""
+
+CV_FOLDS_FIXED_SQL = "WITH " + _TRAINING_POSITIONS_CTE + """,
+bounds AS (
+    SELECT p.*, f.fold, (p.n - 168) // 5 AS step FROM positions p CROSS JOIN folds f
+)
+SELECT area, fold::INT AS fold, ts,
+       CASE WHEN pos < fold * step THEN 'train' ELSE 'test' END AS role
+FROM bounds
+WHERE step >= 1 AND pos < fold * step + 168"""
+
+CV_FOLDS_EQUAL_SQL = "WITH " + _TRAINING_POSITIONS_CTE + """,
+bounds AS (
+    SELECT p.*, f.fold, p.n // 6 AS size FROM positions p CROSS JOIN folds f
+)
+SELECT area, fold::INT AS fold, ts,
+       CASE WHEN pos < n - (5 - fold + 1) * size THEN 'train' ELSE 'test' END AS role
+FROM bounds
+WHERE size >= 1 AND pos < n - (5 - fold + 1) * size + size"""

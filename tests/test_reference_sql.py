@@ -27,6 +27,10 @@ CASES = {
     "holiday_flags": (panel_jobs.holiday_flags, sql.HOLIDAY_FLAGS_SQL),
     "lag_features": (panel_jobs.lag_features, sql.LAG_FEATURES_SQL),
     "split_summary": (panel_jobs.split_summary, sql.SPLIT_SUMMARY_SQL),
+    "interpolate_linear": (panel_jobs.interpolate_linear, sql.INTERPOLATE_LINEAR_SQL),
+    "outliers_iqr": (panel_jobs.outliers_iqr, sql.OUTLIERS_IQR_SQL),
+    "cv_folds_fixed": (panel_jobs.cv_folds_fixed, sql.CV_FOLDS_FIXED_SQL),
+    "cv_folds_equal": (panel_jobs.cv_folds_equal, sql.CV_FOLDS_EQUAL_SQL),
 }
 
 
