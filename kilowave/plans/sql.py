@@ -351,3 +351,45 @@ SELECT area, fold::INT AS fold, ts,
        CASE WHEN pos < n - (5 - fold + 1) * size THEN 'train' ELSE 'test' END AS role
 FROM bounds
 WHERE size >= 1 AND pos < n - (5 - fold + 1) * size + size"""
+
+_RESIDUALS_CTE = _PANEL_CTE + """,
+lagged AS (
+    SELECT c.area, c.ts, c.price AS price_lag_0,
+           coalesce(lag(c.price, 168) OVER w, 0) AS price_lag_168,
+           lead(c.price, 24) OVER w AS label,
+           CASE WHEN c.ts <= timezone(a.tz, TIMESTAMP '2023-12-31 00:00:00') AT TIME ZONE 'UTC' THEN 'train'
+                WHEN c.ts <= timezone(a.tz, TIMESTAMP '2024-06-30 00:00:00') AT TIME ZONE 'UTC' THEN 'val'
+                ELSE 'test' END AS split
+    FROM clean c JOIN areas a ON c.area = a.area
+    WINDOW w AS (PARTITION BY c.area ORDER BY c.ts)
+),
+residuals AS (
+    SELECT area, 'persistence_24h' AS model, ts, split, label, price_lag_0 AS prediction,
+           label - price_lag_0 AS residual
+    FROM lagged WHERE label IS NOT NULL
+    UNION ALL
+    SELECT area, 'persistence_168h' AS model, ts, split, label, price_lag_168 AS prediction,
+           label - price_lag_168 AS residual
+    FROM lagged WHERE label IS NOT NULL
+)"""
+
+RESIDUAL_TABLE_SQL = "WITH " + _RESIDUALS_CTE + "\nSELECT * FROM residuals"
+
+FORECAST_METRICS_SQL = "WITH " + _RESIDUALS_CTE + """,
+pairs AS (SELECT *, label - prediction AS e FROM residuals WHERE label IS NOT NULL AND prediction IS NOT NULL)
+SELECT area, model, split, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+       100 * avg(abs(e / label)) FILTER (WHERE label <> 0) AS mape,
+       count(*) FILTER (WHERE label = 0) AS n_zero_actuals,
+       1 - avg(e * e) / nullif(var_pop(label), 0) AS r2
+FROM pairs GROUP BY area, model, split"""
+
+ERROR_BY_HOUR_SQL = "WITH " + _RESIDUALS_CTE + """
+SELECT r.area, r.model, hour(timezone(a.tz, r.ts AT TIME ZONE 'UTC'))::INT AS hour,
+       avg(abs(r.residual)) AS mae, count(*) AS rows
+FROM residuals r JOIN areas a ON r.area = a.area
+GROUP BY ALL"""
+
+PREDICTION_PROFILE_SQL = "WITH " + _RESIDUALS_CTE + """
+SELECT area, model, avg(prediction) AS mean, stddev_pop(prediction) AS std, min(prediction) AS min,
+       max(prediction) AS max, count(DISTINCT prediction) AS n_distinct
+FROM residuals WHERE prediction IS NOT NULL GROUP BY area, model"""

@@ -31,6 +31,10 @@ CASES = {
     "outliers_iqr": (panel_jobs.outliers_iqr, sql.OUTLIERS_IQR_SQL),
     "cv_folds_fixed": (panel_jobs.cv_folds_fixed, sql.CV_FOLDS_FIXED_SQL),
     "cv_folds_equal": (panel_jobs.cv_folds_equal, sql.CV_FOLDS_EQUAL_SQL),
+    "residual_table": (eval_jobs.residual_table, sql.RESIDUAL_TABLE_SQL),
+    "forecast_metrics": (eval_jobs.forecast_metrics, sql.FORECAST_METRICS_SQL),
+    "error_by_hour": (eval_jobs.error_by_hour, sql.ERROR_BY_HOUR_SQL),
+    "prediction_profile": (eval_jobs.prediction_profile, sql.PREDICTION_PROFILE_SQL),
 }
 
 
