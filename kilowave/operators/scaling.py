@@ -49,7 +49,9 @@ def transform(df: DataFrame, scaler: DataFrame, features: list[str], keys=("area
     wide = scaler.where(F.col(keys[0]).isNotNull()).groupBy(*keys).pivot("feature", features).agg(
         F.first(F.struct("center", "scale")))
     wide = wide.select(*keys, *[F.col(f).alias(f"_sc_{f}") for f in features])
-    j = df.join(small_table(wide, 1_000_000), list(keys), "left")
+    # One wide row per key holds two doubles per feature (about 1 KB for 67 features),
+    # so 20,000 keys stay near 20 MB when broadcast; more keys take a shuffle join.
+    j = df.join(small_table(wide, 20_000), list(keys), "left")
 
     def scaled(c):
         center, scale = F.col(f"_sc_{c}.center"), F.col(f"_sc_{c}.scale")
