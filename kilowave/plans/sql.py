@@ -393,3 +393,37 @@ PREDICTION_PROFILE_SQL = "WITH " + _RESIDUALS_CTE + """
 SELECT area, model, avg(prediction) AS mean, stddev_pop(prediction) AS std, min(prediction) AS min,
        max(prediction) AS max, count(DISTINCT prediction) AS n_distinct
 FROM residuals WHERE prediction IS NOT NULL GROUP BY area, model"""
+
+DESCRIBE_COLUMNS_SQL = "WITH " + _PANEL_CTE + """,
+long AS (UNPIVOT panel ON """ + ", ".join(_PANEL_COLUMNS) + """ INTO NAME "column" VALUE v),
+present AS (SELECT DISTINCT area FROM panel),
+names AS (SELECT unnest(['""" + "', '".join(_PANEL_COLUMNS) + """']) AS "column"),
+stats AS (
+    SELECT area, "column", count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+           quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75,
+           max(v) AS max
+    FROM long GROUP BY area, "column"
+)
+SELECT p.area, n."column", coalesce(s.n, 0) AS n, s.mean, s.std, s.min, s.p25, s.median, s.p75, s.max
+FROM present p CROSS JOIN names n LEFT JOIN stats s ON s.area = p.area AND s."column" = n."column\""""
+
+LAG_ALIGNMENT_AUDIT_SQL = "WITH " + _PANEL_CTE + """,
+pairs AS (
+    SELECT area, epoch(ts) - epoch(lag(ts, 168) OVER (PARTITION BY area ORDER BY ts)) AS span FROM clean
+)
+SELECT area, count(span) AS checked, count(*) FILTER (WHERE span <> 168 * 3600) AS misaligned,
+       CASE WHEN count(span) > 0 THEN 1 - (count(*) FILTER (WHERE span <> 168 * 3600)) / count(span) END
+           AS aligned_share
+FROM pairs GROUP BY area"""
+
+LOCALIZE_TIME_SQL = "WITH " + _OBSERVATIONS_CTE + """,
+local AS (
+    SELECT o.area, o.series, o.ts, timezone(a.tz, o.ts AT TIME ZONE 'UTC') AS local_ts
+    FROM obs o JOIN areas a ON o.area = a.area
+),
+offsets AS (SELECT *, ((epoch(local_ts) - epoch(ts)) / 60)::INT AS utc_offset_min FROM local)
+SELECT area, series, ts, local_ts, utc_offset_min,
+       strftime(local_ts, '%Y-%m-%dT%H:%M:%S') || CASE WHEN utc_offset_min < 0 THEN '-' ELSE '+' END
+           || lpad((abs(utc_offset_min) // 60)::VARCHAR, 2, '0') || ':'
+           || lpad((abs(utc_offset_min) % 60)::VARCHAR, 2, '0') AS iso_text
+FROM offsets"""

@@ -35,6 +35,9 @@ CASES = {
     "forecast_metrics": (eval_jobs.forecast_metrics, sql.FORECAST_METRICS_SQL),
     "error_by_hour": (eval_jobs.error_by_hour, sql.ERROR_BY_HOUR_SQL),
     "prediction_profile": (eval_jobs.prediction_profile, sql.PREDICTION_PROFILE_SQL),
+    "describe_columns": (panel_jobs.describe_columns, sql.DESCRIBE_COLUMNS_SQL),
+    "lag_alignment_audit": (panel_jobs.lag_alignment_audit, sql.LAG_ALIGNMENT_AUDIT_SQL),
+    "localize_time": (store_jobs.localize_time, sql.LOCALIZE_TIME_SQL),
 }
 
 
