@@ -84,12 +84,14 @@ def with_parsed_time(feed_points: DataFrame) -> DataFrame:
 
 
 def parse_lines(feed_points: DataFrame) -> DataFrame:
-    """Raw lines hash-partitioned by batch, with ``ts``, ``reason`` and a finite ``value``.
+    """Lines hash-partitioned by batch, with ``ts``, ``reason`` and a finite ``value``.
 
-    Exact copies of a line (same ``batch_id`` and ``line_no``) are kept here;
+    Instants are parsed before the shuffle, so the raw text never moves.  Exact copies of a line (same ``batch_id`` and ``line_no``) are kept here;
     the per-column latest-line step below removes them without a shuffle.
     """
-    return with_parsed_time(feed_points.repartition("batch_id"))
+    parsed = with_parsed_time(feed_points).select(
+        "batch_id", "line_no", "area", "feed", "psr_code", "column_label", "ts", "value", "reason")
+    return parsed.repartition("batch_id")
 
 
 def quarantine(feed_points: DataFrame) -> DataFrame:
