@@ -138,7 +138,7 @@ def backfill_months(spark: SparkSession, tables_dir: str, first_month: str = "20
                                 tables.read_table(spark, tables_dir, "feed_batches"),
                                 jobs=["incremental", "retry", "correction"])
     rows = feeds.observation_rows(fp, fb)
-    candidates = rows.join(small_table(to_load, 1_000_000), ["area", "series"]).where(
+    candidates = rows.join(small_table(to_load, 200_000), ["area", "series"]).where(
         (F.col("ts") >= F.col("m_start")) & (F.col("ts") < F.col("m_end"))).select(*store.OBS_COLUMNS)
     store.upsert(spark, path, candidates)
     return plan.select("area", "series", "month", "expected", "stored", "coverage", "action")
@@ -167,7 +167,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, as_of: str = "2024-12
     fp, fb = store.batch_filter(tables.read_table(spark, tables_dir, "feed_points"),
                                 tables.read_table(spark, tables_dir, "feed_batches"), fetched_from=as_of)
     active = windows_.where(~F.col("skipped"))
-    cand = feeds.observation_rows(fp, fb).join(small_table(active, 1_000_000), ["area", "series"]).where(
+    cand = feeds.observation_rows(fp, fb).join(small_table(active, 200_000), ["area", "series"]).where(
         (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end")))
     cand = workspace.materialize(cand, f"{path}/_candidates")
     store.upsert(spark, path, cand.select(*store.OBS_COLUMNS))
