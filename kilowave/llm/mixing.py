@@ -121,6 +121,13 @@ def mix(docs: DataFrame, seed: int = 7, group_rows: int = GROUP_ROWS, **targets)
     return final.select("doc_id", "source", "size", "source_size", "target", F.col("copies").cast("int").alias("copies"))
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies, columns unchanged."""
+    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document, and its source's size and target in words."""
     taken = mix(tables.read(spark, tables_dir, "documents"))

@@ -132,15 +132,31 @@ def scores(described: DataFrame, scorer: Scorer) -> DataFrame:
     return described.mapInPandas(rows, "doc_id long, score double")
 
 
+def learned_scorer(described: DataFrame, labels: DataFrame) -> Scorer:
+    """Fit on the labelled rows of ``described``, without every third document, which stays for testing."""
+    good = labels.where("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").cast("double").alias("label"))
+    learned = described.where(tables.split_of("doc_id", 3) != 1).join(good, F.col("doc_id") == F.col("_id")).select("doc_id", "stats", "label")
+    return fit(tables.store(learned, "labelled"))
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted``; every third document is held out from learning."""
     described = tables.store(describe(docs), "statistics")
-    good = labels.where("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").cast("double").alias("label"))
-    learned = described.where(tables.split_of("doc_id", 3) != 1).join(good, F.col("doc_id") == F.col("_id")).select("doc_id", "stats", "label")
-    score = scores(described, fit(tables.store(learned, "labelled")))
+    score = scores(described, learned_scorer(described, labels))
     return score.select("doc_id", (tables.split_of("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def accepted(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, columns unchanged; texts are read twice and never shuffled."""
+    scorer = learned_scorer(tables.store(describe(docs), "statistics"), labels)
+
+    @F.pandas_udf("boolean")
+    def good(text: pd.Series) -> pd.Series:
+        return pd.Series(scorer.score(np.stack([statistics(t) for t in text])) >= least if len(text) else [], dtype=bool)
+
+    return docs.where(good("text"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document."""
     return scored(tables.read(spark, tables_dir, "documents"), tables.read(spark, tables_dir, "labels"))
