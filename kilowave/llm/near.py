@@ -34,7 +34,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches per text, and shingles in each: two texts at the least similarity share one of them with probability 0.9998.
 SKETCHES, KEPT = 16, 4
-HUBS = 2
+#: Texts on each side of one comparison between parts of a bucket.
+BLOCK_TEXTS = 2_000
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 MULTIPLIERS = np.random.default_rng(3).integers(1 << 62, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -133,15 +134,58 @@ def matches(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.mapInPandas(aligned, "a long, b long")
 
 
+def links_between_parts(split: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` of the texts outside their bucket's main part to any other part of the bucket.
+
+    ``split`` has ``nr, mark, n, doc_id, part, main``.  Both sides are dealt to blocks of bounded
+    size and each pair of blocks is compared in one task, which counts common shingles for all its
+    texts at once and aligns only those with enough; one link per text and part is returned.
+    """
+    rows = split.join(texts, "doc_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asked = rows.where("part <> main").withColumn("row", own).withColumn("column", every)
+    stored = rows.withColumn("column", own).withColumn("row", every)
+
+    def compared(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        sequences = [shingles(words_of(t)) for t in stored["text"]]
+        length, part, ids = np.array([len(h) for h in sequences]), stored["part"].to_numpy(), stored["doc_id"].to_numpy()
+        owner, every = np.repeat(np.arange(len(sequences)), length), np.concatenate([*sequences, np.zeros(0, dtype=np.uint64)])
+        order = np.argsort(every, kind="stable")
+        owner, every = owner[order], every[order]
+        out = []
+        for doc_id, own_part, text in asked[["doc_id", "part", "text"]].itertuples(index=False):
+            h = shingles(words_of(text))
+            start, stop = np.searchsorted(every, h, "left"), np.searchsorted(every, h, "right")
+            n = stop - start
+            places = np.repeat(start - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            common = np.bincount(owner[places], minlength=len(sequences))
+            linked = {own_part}
+            for i in np.flatnonzero(common >= least * (len(h) + length - common)):
+                if part[i] not in linked and aligned_share(h, sequences[i], least) >= least:
+                    linked.add(part[i])
+                    out.append((max(doc_id, ids[i]), min(doc_id, ids[i])))
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    keys = ["nr", "mark", "row", "column"]
+    columns = [*keys, "doc_id", "part", "text"]
+    asked, stored = (side.select(columns).toDF(*columns).groupBy(keys) for side in (asked, stored))  # new columns for each side
+    return asked.cogroup(stored).applyInPandas(compared, "a long, b long").distinct()
+
+
 def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id, group_size, kept``: near copies share a group, and its smallest id stays."""
     rows = tables.store(sketched(docs), "sketched")
     first = tables.store(rows.groupBy("same_words").agg(F.min(F.struct("doc_id", "length", "sketch")).alias("first")).select("same_words", "first.*"), "distinct-words")
     marks = first.select("doc_id", "length", F.posexplode("sketch").alias("nr", "mark"))
-    shared = marks.groupBy("nr", "mark").agg(F.count(F.lit(1)).alias("n"), *[
-        F.min(F.struct(F.xxhash64(F.lit(hub), "doc_id").alias("draw"), "doc_id", "length")).alias(f"hub{hub}") for hub in range(HUBS)]).where("n > 1")
-    shared = shared.select("nr", "mark", F.array(*[f"hub{hub}" for hub in range(HUBS)]).alias("hubs"))
-    buckets = tables.store(marks.join(shared, ["nr", "mark"]), "buckets")
+    counts = marks.groupBy("nr", "mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = tables.store(marks.join(counts, ["nr", "mark"]), "crowded")
+    # the text that shares most with others is the likeliest original, the others hang on it
+    weight = crowded.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    weighted = crowded.join(weight, "doc_id")
+    hub = lambda order: F.max(F.struct(order.alias("order"), "doc_id", "length"))
+    hubs = weighted.groupBy("nr", "mark").agg(F.array(hub(F.col("weight")), hub(F.xxhash64("doc_id"))).alias("hubs"))
+    buckets = tables.store(crowded.join(hubs, ["nr", "mark"]), "buckets")
     texts = tables.store(docs.select(F.col("doc_id").cast("long"), "text")
                          .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     similar_length = lambda x, y: F.least(x, y) >= least * F.greatest(x, y)
@@ -152,16 +196,11 @@ def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     # what is still apart although it shares a sketch: compare it with the rest of the bucket
     part = links.components(found)
-    placed = tables.store(buckets.select("nr", "mark", "doc_id", "length").join(part, F.col("doc_id") == F.col("node"), "left")
-                          .select("nr", "mark", "doc_id", "length", F.coalesce("component", "doc_id").alias("part")), "placed")
-    sizes = placed.groupBy("nr", "mark", "part").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("nr", "mark").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = placed.join(main, ["nr", "mark"])
-    apart = split.where("part <> main").select("nr", "mark", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "length", "part")])
-    rest = (apart.join(split, ["nr", "mark"]).where((F.col("part") != F.col("_part")) & similar_length(F.col("length"), F.col("_length")))
-            .select(F.greatest("doc_id", "_doc_id").alias("a"), F.least("doc_id", "_doc_id").alias("b")).distinct()
-            .join(to_hubs, ["a", "b"], "left_anti"))
-    found = found.unionByName(tables.store(matches(rest, texts, least), "links-in-buckets"))
+    placed = tables.store(buckets.select("nr", "mark", "doc_id", "n").join(part, F.col("doc_id") == F.col("node"), "left")
+                          .select("nr", "mark", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")), "placed")
+    sizes = placed.groupBy("nr", "mark", "part").agg(F.count(F.lit(1)).alias("m"))
+    main = sizes.groupBy("nr", "mark").agg(F.max(F.struct("m", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    found = found.unionByName(tables.store(links_between_parts(placed.join(main, ["nr", "mark"]), texts, least), "links-in-buckets"))
 
     part = links.components(found)
     groups = first.join(part, F.col("doc_id") == F.col("node"), "left").select(
