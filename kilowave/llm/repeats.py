@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kilowave.llm import tables
 
-LENGTH, GRAM = 400, 64
+LENGTH, GRAM = 400, 192
 #: Surroundings searched in one task.
 BLOCK_TEXTS = 4_000
 SEGMENT = 1 << 20
@@ -174,7 +174,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, blo
     whole = (found.join(equal, (F.col("anchor") == F.col("_anchor")) & (F.col("around") == F.col("_around")))
              .select("key", F.greatest(F.col("at") - back, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop")))
 
-    several = kinds.groupBy(F.col("anchor").alias("_anchor")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    # surroundings known from two places are repeated as a whole; the others are searched together with them
+    several = kinds.groupBy(F.col("anchor").alias("_anchor")).agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     wanted = tables.store(kinds.join(several, F.col("anchor") == F.col("_anchor")).select("anchor", "n", "kinds", "place.*"), "to-search")
     blocks = max(1, -(-wanted.count() // block_texts))
 
