@@ -42,6 +42,25 @@ def entry_hash(word: bytes) -> int:
 START_HASH = entry_hash(START)
 
 
+def packed(x: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on: small numbers compress to little."""
+    return np.ascontiguousarray(x.reshape(-1)).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as their differences."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpacked_hashes(raw: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(raw, "uint64"), dtype=np.uint64)
+
+
 def pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     x = context * np.uint64(0x9E3779B97F4A7C15) ^ (word + np.uint64(0x632BE59BD9B4E019))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -62,7 +81,7 @@ def encoded(docs: DataFrame) -> DataFrame:
             rank[order] = np.arange(len(order))
             return pd.DataFrame({"batch": [task << 24 | made], "ids": [[i for i, _, _ in held]], "held_out": [[bool(h) for _, h, _ in held]],
                                  "sizes": [[len(w) + 2 for _, _, w in held]], "tokens": [zlib.compress(rank[flat].tobytes(), 1)],
-                                 "words": [hashes[order].tobytes()]})
+                                 "words": [packed_hashes(hashes[order])]})
 
         size = 0
         for pdf in frames:
@@ -84,7 +103,7 @@ class Batch:
 
     def __init__(self, row):
         flat = np.frombuffer(zlib.decompress(row.tokens), dtype=np.int32).astype(np.int64)
-        self.words, self.ids, self.held = np.frombuffer(row.words, dtype=np.uint64), row.ids, np.array(row.held_out, dtype=bool)
+        self.words, self.ids, self.held = unpacked_hashes(row.words), row.ids, np.array(row.held_out, dtype=bool)
         sizes = np.array(row.sizes)
         self.doc = np.repeat(np.arange(len(sizes)), sizes - 1)
         first = np.zeros(len(flat), dtype=bool)
@@ -124,13 +143,13 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str) -> tuple[D
                 edges = np.searchsorted(hashes, np.array([i * width for i in range(1, parts)], dtype=np.uint64))
                 for part, (h, v) in enumerate(zip(np.split(hashes, edges), np.split(values, edges))):
                     if len(h):
-                        yield pd.DataFrame({"part": [part], "batch": [row.batch], "hashes": [h.tobytes()], "found": [v.astype(kind).tobytes()]})
+                        yield pd.DataFrame({"part": [part], "batch": [row.batch], "hashes": [packed_hashes(h)], "found": [packed(v.astype(kind))]})
 
     def summed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("batch")
-        hashes = [np.frombuffer(h, dtype=np.uint64) for h in pdf["hashes"]]
+        hashes = [unpacked_hashes(h) for h in pdf["hashes"]]
         every = np.concatenate(hashes)
-        values = np.frombuffer(b"".join(pdf["found"]), dtype=kind).reshape(len(every), -1)
+        values = np.concatenate([unpacked(v, kind) for v in pdf["found"]]).reshape(len(every), -1)
         distinct, first, of = np.unique(every, return_index=True, return_inverse=True)
         total = np.stack([np.bincount(of, weights=v) for v in values.T], axis=1)
         new = np.zeros(len(every), dtype=bool)
@@ -138,7 +157,7 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str) -> tuple[D
         counts = total[distinct != np.uint64(START_HASH), 0]
         stats = [*[float((counts == r).sum()) for r in range(1, RELIABLE + 2)], float((counts > 0).sum()), float(counts.sum())]
         edges = np.cumsum([len(h) for h in hashes])[:-1]
-        answers = [t.astype(kind).tobytes() for t in np.split(total[of], edges)]
+        answers = [packed(t.astype(kind)) for t in np.split(total[of], edges)]
         return pd.DataFrame({"part": pdf["part"], "batch": pdf["batch"], "found": answers, "new": [np.packbits(n).tobytes() for n in np.split(new, edges)],
                              "stats": [stats] + [None] * (len(pdf) - 1)})
 
@@ -150,7 +169,7 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str) -> tuple[D
 
 def answer(parts, kind: str, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Sums and first-comer marks of a batch's entries, in the order it asked."""
-    found = [np.frombuffer(p["found"], dtype=kind).reshape(-1, columns) for p in parts]
+    found = [unpacked(p["found"], kind).reshape(-1, columns) for p in parts]
     new = [np.unpackbits(np.frombuffer(p["new"], dtype=np.uint8), count=len(f)).astype(bool) for p, f in zip(parts, found)]
     return np.concatenate(found), np.concatenate(new)
 
@@ -199,7 +218,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         _, _, hashes, of_token = batch.pairs()
         return hashes, np.bincount(of_token[batch.learned], minlength=len(hashes))
 
-    words, word_stats = totals(batches, lambda row: (np.frombuffer(row.words, dtype=np.uint64), Batch(row).word_counts()), parts(size["words"]), "int64", "word")
+    words, word_stats = totals(batches, lambda row: (unpacked_hashes(row.words), Batch(row).word_counts()), parts(size["words"]), "int64", "word")
     pairs, pair_stats = totals(batches, pair_counts, parts(size["tokens"]), "int32", "pair")
     added = lambda df: np.array([x or 0.0 for x in df.agg(*[F.sum(F.col("stats")[i]) for i in range(RELIABLE + 3)]).first()])
     counts = added(word_stats)
