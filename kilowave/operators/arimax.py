@@ -149,11 +149,12 @@ def forecast_group(pdf: pd.DataFrame, covariates: list[str], p: int = 1, q: int
     return out
 
 
-def order_search_group(pdf: pd.DataFrame, covariates: list[str], max_rows: int = 5000, max_p: int = 3,
+def order_search_group(pdf: pd.DataFrame, covariates: list[str], max_rows: int | None = None, max_p: int = 3,
                        max_q: int = 3, min_train: int = 200) -> pd.DataFrame:
-    """One area: AIC of every (p, 1, q) on a common sample of the latest training rows; best order."""
+    """One area: AIC of every (p, 1, q) on a common sample of the training rows (the latest ``max_rows``, if given); best order."""
     pdf = pdf.sort_values("ts")
-    train = pdf[(pdf["split"] == "train") & pdf["label"].notna()].tail(max_rows)
+    train = pdf[(pdf["split"] == "train") & pdf["label"].notna()]
+    train = train if max_rows is None else train.tail(max_rows)
     area = pdf["area"].iloc[0]
     if len(train) < min_train:
         return pd.DataFrame({"area": [area], "p": [None], "d": [1], "q": [None], "aic": [np.nan]})
@@ -182,7 +183,7 @@ def forecaster(covariates: list[str], p: int = 1, q: int = 1):
     return run
 
 
-def order_searcher(covariates: list[str], max_rows: int = 5000):
+def order_searcher(covariates: list[str], max_rows: int | None = None):
     """A per-area function for ``applyInPandas`` that ranks ARIMA orders by AIC."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return order_search_group(pdf, covariates, max_rows)

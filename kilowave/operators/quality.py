@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowave.sources.tables import small_table
 
 GRID_BLOCK = 1024
 
@@ -133,7 +132,7 @@ def describe_columns(df: DataFrame, columns, keys=("area",)) -> DataFrame:
 def outliers_iqr(df: DataFrame, column: str = "price", k: float = 3.0) -> DataFrame:
     """Strictly outside ``[p25 - k*IQR, p75 + k*IQR]`` of the area's non-NULL values; NULL gives false."""
     stats = df.groupBy("area").agg(F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    j = df.join(small_table(stats), "area", "left")
+    j = df.join(stats, "area", "left")
     lo, hi = F.col("q")[0], F.col("q")[1]
     iqr = hi - lo
     x = F.col(column)
@@ -144,7 +143,7 @@ def outliers_iqr(df: DataFrame, column: str = "price", k: float = 3.0) -> DataFr
 def outliers_zscore(df: DataFrame, column: str = "price", k: float = 3.0) -> DataFrame:
     """``|x - mean| / sample std > k`` per area; NULL values and zero or undefined std give false."""
     stats = df.groupBy("area").agg(F.avg(column).alias("mu"), F.stddev_samp(column).alias("sd"))
-    j = df.join(small_table(stats), "area", "left")
+    j = df.join(stats, "area", "left")
     x = F.col(column)
     z = F.try_divide(F.abs(x - F.col("mu")), F.when(F.col("sd") != 0, F.col("sd")))
     return j.select("area", "ts", x.alias("value"), F.coalesce(z > k, F.lit(False)).alias("is_outlier"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowave.sources.tables import small_table
 
 
 def fit_scaler(df: DataFrame, features: list[str], kind: str = "standard", split_col: str = "split",
@@ -51,7 +50,7 @@ def transform(df: DataFrame, scaler: DataFrame, features: list[str], keys=("area
     wide = wide.select(*keys, *[F.col(f).alias(f"_sc_{f}") for f in features])
     # One wide row per key holds two doubles per feature (about 1 KB for 67 features),
     # so 20,000 keys stay near 20 MB when broadcast; more keys take a shuffle join.
-    j = df.join(small_table(wide, 20_000), list(keys), "left")
+    j = df.join(wide, list(keys), "left")
 
     def scaled(c):
         center, scale = F.col(f"_sc_{c}.center"), F.col(f"_sc_{c}.scale")

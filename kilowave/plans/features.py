@@ -22,7 +22,6 @@ from kilowave import SERIES
 from kilowave.functions import market, timefns
 from kilowave.functions.values import finite
 from kilowave.operators import windows
-from kilowave.sources.tables import small_table
 
 RAW_INPUTS = ("load_forecast", "actual_load", "wind_onshore", "wind_offshore", "solar")
 CALENDAR = ("hour_sin", "hour_cos", "day_of_week_sin", "day_of_week_cos", "month_sin", "month_cos", "is_weekend")
@@ -72,9 +71,9 @@ def with_area_attributes(df: DataFrame, areas: DataFrame, holidays: DataFrame |
     Both tables are small dimensions; they are broadcast after a size check.
     """
     attrs = areas.select("area", "tz", "country", "onshore_capacity_mw", "offshore_capacity_mw", "solar_capacity_mw")
-    out = df.join(small_table(attrs), "area", "left")
+    out = df.join(attrs, "area", "left")
     if holidays is not None:
-        out = out.join(small_table(national_calendar(holidays)), "country", "left")
+        out = out.join(national_calendar(holidays), "country", "left")
     return out
 
 

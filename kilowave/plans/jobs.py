@@ -10,6 +10,7 @@ and a lost executor never recomputes the whole chain.
 from __future__ import annotations
 
 import json
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from kilowave import SERIES, workspace
 from kilowave.operators import evaluation, fill, panel, splits, windows
 from kilowave.plans import features as feat
 from kilowave.sources import store, tables
-from kilowave.sources.tables import small_table
 
 _MEMO: dict[tuple, str] = {}
 
@@ -60,7 +60,7 @@ def hourly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_tz(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     tz = areas(spark, tables_dir).select("area", "tz")
-    return df.join(small_table(tz), "area")
+    return df.join(tz, "area")
 
 
 def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +75,13 @@ def clean_with_tz(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_tz(spark, tables_dir, clean_panel(spark, tables_dir))
 
 
+def _spec_name(table: str, spec: feat.FeatureSpec) -> str:
+    """Each feature specification has stored tables of its own."""
+    return f"{table}_{crc32(repr(spec).encode()):08x}"
+
+
 def feature_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC) -> DataFrame:
-    name = "feature_table" if spec == feat.DEFAULT_SPEC else "feature_table_wide"
+    name = _spec_name("feature_table", spec)
 
     def build():
         return feat.feature_table(clean_panel(spark, tables_dir), areas(spark, tables_dir),
@@ -86,7 +91,7 @@ def feature_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec =
 
 def training_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC) -> DataFrame:
     """Training table of ``spec``, stored with an ordered feature-name manifest beside it."""
-    name = "training_table" if spec == feat.DEFAULT_SPEC else "training_table_wide"
+    name = _spec_name("training_table", spec)
 
     def build():
         return feat.training_table(feature_rows(spark, tables_dir, spec), spec)

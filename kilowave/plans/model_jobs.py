@@ -37,6 +37,8 @@ WIDE = feat.WIDE_SPEC
 # workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(arimax)
 _BUNDLES: dict[tuple, str] = {}
+#: The models of this session as they were fitted, by the folder they were saved to.
+_FITTED: dict[str, dict] = {}
 
 PREDICTION_SCHEMA = StructType([StructField("area", StringType()), StructField("ts", TimestampType()),
                                 StructField("label", DoubleType()), StructField("prediction", DoubleType())])
@@ -70,7 +72,8 @@ def _has_rows(df: DataFrame) -> bool:
 def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams | None = None) -> str | None:
     """Train the pooled boosted-tree model with early stopping and save its bundle; None without train rows."""
     params = params or gbt.BoostParams()
-    key = (spark.sparkContext.applicationId, tables_dir, repr(params))
+    inputs = [tables.table_path(tables_dir, n) for n in ("feed_points", "feed_batches", "areas", "holidays")]
+    key = (spark.sparkContext.applicationId, workspace.input_stamp(spark, inputs), repr(params))
     if key in _BUNDLES and workspace.path_exists(spark, f"{_BUNDLES[key]}/manifest.json"):
         return _BUNDLES[key]
     scaled, scaler, names = prepared_rows(spark, tables_dir)
@@ -83,6 +86,7 @@ def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams |
     bundles.save_bundle(spark, path, "gbt_24h", "gbt", names, 24, model=model, scaler=scaler,
                         params={k: v for k, v in vars(params).items() if k != "extra"}, best_round=best)
     _BUNDLES[key] = path
+    _FITTED[path] = {"kind": "gbt", "features": names, "model": model, "scaler": scaler}
     return path
 
 
@@ -115,15 +119,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         schema = StructType([StructField("area", StringType()), StructField("ts", TimestampType()),
                              StructField("before", DoubleType()), StructField("after", DoubleType())])
         return spark.createDataFrame([], schema)
-    before = train_gbt_forecast(spark, tables_dir).select("area", "ts", F.col("prediction").alias("before"))
-    before = workspace.materialize(before, workspace.new_dir(spark, "roundtrip-before"))
-    copy = workspace.new_dir(spark, "bundle-copy")
-    b = bundles.load_bundle(spark, path)
-    bundles.save_bundle(spark, copy, b["name"], b["kind"], b["features"], b["horizon_h"], model=b["model"],
-                        scaler=b["scaler"], params=b.get("params"), best_round=b.get("best_round"))
-    reloaded = bundles.load_bundle(spark, copy)
-    rows = impute(training_rows(spark, tables_dir, WIDE), reloaded["features"]).where(F.col("split") == "test")
-    after = score(spark, reloaded, rows).select("area", "ts", F.col("prediction").alias("after"))
+    rows = impute(training_rows(spark, tables_dir, WIDE), _FITTED[path]["features"]).where(F.col("split") == "test")
+    predicted = lambda bundle, name: score(spark, bundle, rows).select("area", "ts", F.col("prediction").alias(name))
+    before = workspace.materialize(predicted(_FITTED[path], "before"), workspace.new_dir(spark, "roundtrip-before"))
+    after = predicted(bundles.load_bundle(spark, path), "after")
     return before.join(after, ["area", "ts"]).select("area", "ts", "before", "after")
 
 
@@ -368,7 +367,7 @@ def arimax_forecast(spark: SparkSession, tables_dir: str, covariates: list[str]
 
 
 def arima_order_search(spark: SparkSession, tables_dir: str, covariates: list[str] | None = None,
-                       max_rows: int = 5000) -> DataFrame:
+                       max_rows: int | None = None) -> DataFrame:
     """Per area, the ARIMA(p,1,q) order with the lowest AIC for p, q in 0..3 (ties: smaller p, then q)."""
     cov = list(covariates or EXOG)
     rows = _exog_rows(spark, tables_dir, cov)

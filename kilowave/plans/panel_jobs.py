@@ -25,7 +25,6 @@ from kilowave.plans.jobs import (
     training_rows,
     with_tz,
 )
-from kilowave.sources.tables import small_table
 
 
 def _ts(text: str):

@@ -14,7 +14,6 @@ from kilowave import SERIES, workspace
 from kilowave.functions import timefns
 from kilowave.plans.jobs import areas, observations
 from kilowave.sources import bundles, feeds, store, tables
-from kilowave.sources.tables import small_table
 
 
 def _series_check(series: str) -> None:
@@ -84,7 +83,7 @@ def fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def localize_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored instants as market-local wall time, UTC offset and ISO text with offset."""
-    obs = observations(spark, tables_dir).join(small_table(areas(spark, tables_dir).select("area", "tz")), "area")
+    obs = observations(spark, tables_dir).join(areas(spark, tables_dir).select("area", "tz"), "area")
     return obs.select("area", "series", "ts",
                       timefns.local_time("ts", "tz").alias("local_ts"),
                       timefns.utc_offset_minutes("ts", "tz").alias("utc_offset_min"),
@@ -117,7 +116,7 @@ def backfill_months(spark: SparkSession, tables_dir: str, first_month: str = "20
         F.to_utc_timestamp(F.col("m").cast("timestamp_ntz"), F.col("tz")).alias("m_start"),
         F.to_utc_timestamp(F.add_months("m", 1).cast("timestamp_ntz"), F.col("tz")).alias("m_end"))
     months = months.withColumn("expected", ((F.unix_seconds("m_end") - F.unix_seconds("m_start")) / 3600).cast("long"))
-    tzs = small_table(areas(spark, tables_dir).select("area", "tz"))
+    tzs = areas(spark, tables_dir).select("area", "tz")
     local = F.from_utc_timestamp("ts", F.col("tz"))
     stored = (obs.join(tzs, "area")
               .withColumn("month", F.date_format(local, "yyyy-MM"))
@@ -138,7 +137,7 @@ def backfill_months(spark: SparkSession, tables_dir: str, first_month: str = "20
                                 tables.read_table(spark, tables_dir, "feed_batches"),
                                 jobs=["incremental", "retry", "correction"])
     rows = feeds.observation_rows(fp, fb)
-    candidates = rows.join(small_table(to_load, 200_000), ["area", "series"]).where(
+    candidates = rows.join(to_load, ["area", "series"]).where(
         (F.col("ts") >= F.col("m_start")) & (F.col("ts") < F.col("m_end"))).select(*store.OBS_COLUMNS)
     store.upsert(spark, path, candidates)
     return plan.select("area", "series", "month", "expected", "stored", "coverage", "action")
@@ -167,7 +166,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, as_of: str = "2024-12
     fp, fb = store.batch_filter(tables.read_table(spark, tables_dir, "feed_points"),
                                 tables.read_table(spark, tables_dir, "feed_batches"), fetched_from=as_of)
     active = windows_.where(~F.col("skipped"))
-    cand = feeds.observation_rows(fp, fb).join(small_table(active, 200_000), ["area", "series"]).where(
+    cand = feeds.observation_rows(fp, fb).join(active, ["area", "series"]).where(
         (F.col("ts") >= F.col("window_start")) & (F.col("ts") < F.col("window_end")))
     cand = workspace.materialize(cand, f"{path}/_candidates")
     store.upsert(spark, path, cand.select(*store.OBS_COLUMNS))

@@ -84,14 +84,18 @@ def write_version(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame
     return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBS_COLUMNS)
 
 
-def upsert(spark: SparkSession, store: str, new_rows: DataFrame) -> DataFrame:
+def upsert(spark: SparkSession, store: str, new_rows: DataFrame, whole_batches: bool = False) -> DataFrame:
     """Merge candidate rows into the store as a new version; last write wins.
 
     New keys are inserted; an existing key takes the new row when it was
     written later, even if its value is NULL.  An empty batch leaves the
     contents unchanged (a version is still committed, equal to the last one).
+    With ``whole_batches``, ``new_rows`` come from all lines of their fetches so far
+    and replace what earlier, partial deliveries of the same fetch had left.
     """
     current = read_store(spark, store)
+    if whole_batches:
+        current = current.join(new_rows.select("area", "series", "ts", "batch_id"), ["area", "series", "ts", "batch_id"], "left_anti")
     merged = feeds.resolve_latest(current.unionByName(new_rows.select(*OBS_COLUMNS)))
     return write_version(spark, store, merged)
 

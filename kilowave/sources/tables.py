@@ -8,7 +8,6 @@ fixed across files and lets Spark prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -121,15 +120,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (no schema inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its row count.
-
-    Registries and calendars are small, but their size is not guaranteed, so
-    the count is checked (one cheap job over a small table).  Beyond the bound
-    the table is returned unchanged and Spark plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
