@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kilowave.llm import tables
 
 #: Tokens encoded together, and entries of a count table in one task.
-BATCH_TOKENS, PART_ENTRIES = 1_000_000, 2_000_000
+BATCH_TOKENS, PART_ENTRIES = 1_000_000, 500_000
 #: Counts above this are reliable and are not discounted.
 RELIABLE = 5
 #: What stands before the first word, and the token after the last; no word holds a space.
