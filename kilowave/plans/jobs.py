@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave import SERIES, workspace
+from kilowave.functions.values import finite
 from kilowave.operators import evaluation, fill, panel, splits, windows
 from kilowave.plans import features as feat
 from kilowave.sources import store, tables
@@ -25,7 +26,7 @@ _MEMO: dict[tuple, str] = {}
 
 def _memo_table(spark: SparkSession, tables_dir: str, name: str, build, partition_by=None) -> DataFrame:
     """Write ``build()`` once per (session, inputs, name) and return the stored table."""
-    names = ["feed_points", "feed_batches", "areas", "holidays"]
+    names = ["feed_points", "feed_batches", "series_history", "areas", "holidays"]
     key = (spark.sparkContext.applicationId, name,
            workspace.input_stamp(spark, [tables.table_path(tables_dir, n) for n in names]))
     path = _MEMO.get(key)
@@ -50,11 +51,24 @@ def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "holidays")
 
 
-def hourly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly panel of every area, stored partitioned by area."""
+def with_history(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """Stored ``area, series, ts, value`` and the older observations that the store lacks; a stored NULL stays."""
+    keys = ["area", "series", "ts"]
+    older = history.select(*keys, finite("value").alias("value"), F.lit(1).alias("rank"))
+    both = stored.select(*keys, "value", F.lit(0).alias("rank")).unionByName(older)
+    return both.groupBy(*keys).agg(F.min(F.struct("rank", "value"))["value"].alias("value"))
+
+
+def _table(name: str, history: bool) -> str:
+    return f"{name}_with_history" if history else name
+
+
+def hourly_panel(spark: SparkSession, tables_dir: str, history: bool = False) -> DataFrame:
+    """Hourly panel of every area, stored partitioned by area; with ``history``, from before the feeds begin."""
     def build():
-        return panel.build_panel(observations(spark, tables_dir))
-    df = _memo_table(spark, tables_dir, "hourly_panel", build, ["area"])
+        obs = observations(spark, tables_dir)
+        return panel.build_panel(with_history(obs, tables.read_table(spark, tables_dir, "series_history")) if history else obs)
+    df = _memo_table(spark, tables_dir, _table("hourly_panel", history), build, ["area"])
     return df.select("area", "ts", *SERIES)
 
 
@@ -63,12 +77,12 @@ def with_tz(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     return df.join(tz, "area")
 
 
-def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_panel(spark: SparkSession, tables_dir: str, history: bool = False) -> DataFrame:
     """Hourly panel, forward fill of at most 24 rows, incomplete rows dropped, split tagged."""
     def build():
-        p = fill.drop_missing(fill.forward_fill(hourly_panel(spark, tables_dir), SERIES, 24))
+        p = fill.drop_missing(fill.forward_fill(hourly_panel(spark, tables_dir, history), SERIES, 24))
         return splits.time_split(with_tz(spark, tables_dir, p)).select("area", "ts", *SERIES, "split")
-    return _memo_table(spark, tables_dir, "clean_panel", build).select("area", "ts", *SERIES, "split")
+    return _memo_table(spark, tables_dir, _table("clean_panel", history), build).select("area", "ts", *SERIES, "split")
 
 
 def clean_with_tz(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,21 +94,21 @@ def _spec_name(table: str, spec: feat.FeatureSpec) -> str:
     return f"{table}_{crc32(repr(spec).encode()):08x}"
 
 
-def feature_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC) -> DataFrame:
-    name = _spec_name("feature_table", spec)
+def feature_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC, history: bool = False) -> DataFrame:
+    name = _spec_name(_table("feature_table", history), spec)
 
     def build():
-        return feat.feature_table(clean_panel(spark, tables_dir), areas(spark, tables_dir),
+        return feat.feature_table(clean_panel(spark, tables_dir, history), areas(spark, tables_dir),
                                   holidays(spark, tables_dir), spec)
     return _memo_table(spark, tables_dir, name, build)
 
 
-def training_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC) -> DataFrame:
+def training_rows(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec = feat.DEFAULT_SPEC, history: bool = False) -> DataFrame:
     """Training table of ``spec``, stored with an ordered feature-name manifest beside it."""
-    name = _spec_name("training_table", spec)
+    name = _spec_name(_table("training_table", history), spec)
 
     def build():
-        return feat.training_table(feature_rows(spark, tables_dir, spec), spec)
+        return feat.training_table(feature_rows(spark, tables_dir, spec, history), spec)
     df = _memo_table(spark, tables_dir, name, build)
     manifest = df.inputFiles()[0].rsplit("/", 1)[0] + "/_features.json" if df.inputFiles() else None
     if manifest is not None and not workspace.path_exists(spark, manifest):

@@ -53,14 +53,20 @@ def fit_model_scaler(spark: SparkSession, rows: DataFrame, names: list[str]) ->
 
 
 def apply_model_scaler(rows: DataFrame, scaler: DataFrame, names: list[str]) -> DataFrame:
+    """Scaled features, and the current price as it is: models learn the change from it."""
     pooled = scaling.pooled_values(scaler.where(F.col("area").isNull()))
-    return scaling.transform(rows, scaler, names, fallback=pooled)
+    return scaling.transform(rows.withColumn("base", F.col("price_lag_0")), scaler, names, fallback=pooled)
 
 
-def prepared_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def model_rows(spark: SparkSession, tables_dir: str, history: bool = False) -> DataFrame:
+    """Imputed wide training rows, unscaled; with ``history``, from before the feeds begin as well."""
+    return impute(training_rows(spark, tables_dir, WIDE, history), WIDE.feature_names())
+
+
+def prepared_rows(spark: SparkSession, tables_dir: str, history: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
     """Imputed wide training rows, robust-scaled with a train-fitted scaler, and that scaler."""
     names = WIDE.feature_names()
-    rows = impute(training_rows(spark, tables_dir, WIDE), names)
+    rows = model_rows(spark, tables_dir, history)
     scaler = fit_model_scaler(spark, rows, names)
     return apply_model_scaler(rows, scaler, names), scaler, names
 
@@ -69,14 +75,14 @@ def _has_rows(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
 
 
-def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams | None = None) -> str | None:
+def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams | None = None, history: bool = False) -> str | None:
     """Train the pooled boosted-tree model with early stopping and save its bundle; None without train rows."""
     params = params or gbt.BoostParams()
-    inputs = [tables.table_path(tables_dir, n) for n in ("feed_points", "feed_batches", "areas", "holidays")]
-    key = (spark.sparkContext.applicationId, workspace.input_stamp(spark, inputs), repr(params))
+    inputs = [tables.table_path(tables_dir, n) for n in ("feed_points", "feed_batches", "series_history", "areas", "holidays")]
+    key = (spark.sparkContext.applicationId, workspace.input_stamp(spark, inputs), repr(params), history)
     if key in _BUNDLES and workspace.path_exists(spark, f"{_BUNDLES[key]}/manifest.json"):
         return _BUNDLES[key]
-    scaled, scaler, names = prepared_rows(spark, tables_dir)
+    scaled, scaler, names = prepared_rows(spark, tables_dir, history)
     train = gbt.label_present(scaled.where(F.col("split") == "train"))
     valid = gbt.label_present(scaled.where(F.col("split") == "val"))
     if not _has_rows(train):
@@ -101,14 +107,16 @@ def score(spark: SparkSession, bundle: dict, rows: DataFrame) -> DataFrame:
     return gbt.predict(bundle["model"], scaled)
 
 
-def train_gbt_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-split predictions of the pooled boosted-tree model (empty when there are no train rows)."""
-    path = train_bundle(spark, tables_dir)
+def train_gbt_forecast(spark: SparkSession, tables_dir: str, history: bool = False) -> DataFrame:
+    """Test-split predictions of the pooled boosted-tree model (empty when there are no train rows).
+
+    With ``history``, the table ``series_history`` adds the years before the feeds begin.
+    """
+    path = train_bundle(spark, tables_dir, history=history)
     if path is None:
         return spark.createDataFrame([], PREDICTION_SCHEMA)
     b = bundles.load_bundle(spark, path)
-    names = b["features"]
-    rows = impute(training_rows(spark, tables_dir, WIDE), names).where(F.col("split") == "test")
+    rows = model_rows(spark, tables_dir, history).where(F.col("split") == "test")
     return score(spark, b, rows).select("area", "ts", "label", "prediction")
 
 
@@ -119,7 +127,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         schema = StructType([StructField("area", StringType()), StructField("ts", TimestampType()),
                              StructField("before", DoubleType()), StructField("after", DoubleType())])
         return spark.createDataFrame([], schema)
-    rows = impute(training_rows(spark, tables_dir, WIDE), _FITTED[path]["features"]).where(F.col("split") == "test")
+    rows = model_rows(spark, tables_dir).where(F.col("split") == "test")
     predicted = lambda bundle, name: score(spark, bundle, rows).select("area", "ts", F.col("prediction").alias(name))
     before = workspace.materialize(predicted(_FITTED[path], "before"), workspace.new_dir(spark, "roundtrip-before"))
     after = predicted(bundles.load_bundle(spark, path), "after")

@@ -35,6 +35,15 @@ FEED_POINTS = StructType(
     ]
 )
 
+SERIES_HISTORY = StructType(
+    [
+        StructField("area", StringType()),
+        StructField("series", StringType()),
+        StructField("ts", TimestampType()),
+        StructField("value", DoubleType()),
+    ]
+)
+
 FEED_BATCHES = StructType(
     [
         StructField("batch_id", LongType()),
@@ -105,6 +114,7 @@ TUNING_TRIALS = StructType(
 
 SCHEMAS = {
     "feed_points": FEED_POINTS,
+    "series_history": SERIES_HISTORY,
     "feed_batches": FEED_BATCHES,
     "areas": AREAS,
     "holidays": HOLIDAYS,

@@ -84,6 +84,32 @@ def test_boosted_trees_learn_a_planted_signal_and_stop_early(spark):
     assert best2 == best and same.where(F.abs(F.col("p2") - F.col("prediction")) > 1e-9).count() == 0
 
 
+def test_training_ends_at_the_first_round_that_patience_does_not_improve():
+    errors = [5.0, 4.0, 4.5, 4.0, 4.2, 1.0]
+    assert gbt.best_round(errors, 3) == (2, True)
+    assert gbt.best_round(errors, 4) == (6, False)
+    assert all(gbt.best_round(errors[:n], 3) == (2, True) for n in (5, 6))
+
+
+def test_trees_learn_the_change_from_a_first_guess(spark):
+    draw = np.random.default_rng(4)
+    x, base = draw.choice([-1.0, 1.0], 400), draw.normal(scale=1000, size=400)
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "base": base, "label": base + x}))
+    got = gbt.predict(gbt.fit_pipeline(rows, ["x"], gbt.BoostParams(max_depth=2, learning_rate=0.5), 10), rows)
+    assert got.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.3
+
+
+def test_history_fills_only_what_the_store_lacks(spark):
+    from kilowave.plans.jobs import with_history
+
+    row = lambda hour, value: ("A", "price", datetime(2024, 1, 1, hour), value)
+    schema = "area string, series string, ts timestamp, value double"
+    stored = spark.createDataFrame([row(1, 5.0), row(2, None)], schema)
+    older = spark.createDataFrame([row(0, 1.0), row(0, 1.0), row(1, 7.0), row(2, 7.0), row(3, float("inf"))], schema)
+    got = {r["ts"].hour: r["value"] for r in with_history(stored, older).collect()}
+    assert got == {0: 1.0, 1: 5.0, 2: None, 3: None}
+
+
 def test_bundle_roundtrip_predicts_the_same(spark, tmp_path):
     from kilowave.sources import bundles
 
