@@ -7,7 +7,10 @@ that was never seen backs off to its word, an unknown word to the mass kept for
 
 Texts are encoded in batches of bounded size.  A batch asks for the counts of its distinct words and
 pairs, never of its single tokens; the count tables are partitioned by the hash of what is counted,
-so a very common word is one entry per batch.  Words and pairs are told apart by 64-bit hashes.
+so a very common word is one entry per batch.  A word that only one batch holds is settled
+there: so are its pairs and what follows it, which no other batch adds to or asks for, and they are
+never moved.  Batches are stored in buckets, so that answers come to them and their tokens stay in
+place.  Words and pairs are told apart by 64-bit hashes.
 
 Results for odd input: a NULL text counts as empty, and an empty text is one end token; other columns
 are ignored; repeated rows are scored each; with nothing to learn from, every token is the unknown
@@ -43,8 +46,8 @@ START_HASH = entry_hash(START)
 
 
 def packed(x: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then the second ones and so on: small numbers compress to little."""
-    return np.ascontiguousarray(x.reshape(-1)).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+    """The first bytes of all numbers, then the second ones and so on, column by column: small numbers compress to little."""
+    return np.ascontiguousarray(x.T.reshape(-1)).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
 
 
 def unpacked(raw: bytes, kind: str) -> np.ndarray:
@@ -80,7 +83,7 @@ def encoded(docs: DataFrame) -> DataFrame:
             rank = np.empty(len(order), dtype=np.int32)
             rank[order] = np.arange(len(order))
             return pd.DataFrame({"batch": [task << 24 | made], "ids": [[i for i, _, _ in held]], "held_out": [[bool(h) for _, h, _ in held]],
-                                 "sizes": [[len(w) + 2 for _, _, w in held]], "tokens": [zlib.compress(rank[flat].tobytes(), 1)],
+                                 "sizes": [[len(w) + 2 for _, _, w in held]], "tokens": [zlib.compress(packed(rank[flat]), 1)],
                                  "words": [packed_hashes(hashes[order])]})
 
         size = 0
@@ -98,11 +101,16 @@ def encoded(docs: DataFrame) -> DataFrame:
         batches, "batch long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words binary")
 
 
+def entry_stats(counts: np.ndarray) -> list[float]:
+    """Number of entries by count from 1 to one over ``RELIABLE``, number of all, and their sum."""
+    return [*[float((counts == r).sum()) for r in range(1, RELIABLE + 2)], float((counts > 0).sum()), float(counts.sum())]
+
+
 class Batch:
     """One encoded batch: its tokens with their contexts, and its distinct pairs in the order of their hashes."""
 
     def __init__(self, row):
-        flat = np.frombuffer(zlib.decompress(row.tokens), dtype=np.int32).astype(np.int64)
+        flat = unpacked(zlib.decompress(row.tokens), "int32").astype(np.int64)
         self.words, self.ids, self.held = unpacked_hashes(row.words), row.ids, np.array(row.held_out, dtype=bool)
         sizes = np.array(row.sizes)
         self.doc = np.repeat(np.arange(len(sizes)), sizes - 1)
@@ -127,41 +135,69 @@ class Batch:
         return context[order], word[order], hashes[order], rank[of_token]
 
 
-def totals(batches: DataFrame, ask, parts: int, kind: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Sum values over all batches: ``ask(row)`` gives ascending hashes and a value (or a row of values) for each.
+class Pairs:
+    """Distinct pairs of a batch whose word counts are known: the training counts that are settled here, and those still open."""
+
+    def __init__(self, row):
+        self.batch = Batch(row)
+        self.words, holders = answer(row.word, "int64", 2)[0].T
+        self.context, self.word, self.hashes, self.of_token = self.batch.pairs()
+        self.count = np.bincount(self.of_token[self.batch.learned], minlength=len(self.hashes))
+        self.new = self.count > 0
+        self.open_words = holders > 1
+        self.open = self.open_words[self.context] & self.open_words[self.word]
+
+    def complete(self, row) -> Pairs:
+        """Fill in the open counts."""
+        found, new = answer(row.pair, "int32")
+        self.count[self.open], self.new[self.open] = found[:, 0], new
+        return self
+
+    def followed(self, model: Model | None) -> np.ndarray:
+        """Per word, kept counts and word probabilities of the pairs after it that this batch comes first with, summed."""
+        if model is None:
+            return np.zeros((len(self.words), 2))
+        own = self.new & (self.count > 0)
+        return np.stack([np.bincount(self.context[own], weights=w, minlength=len(self.words)) for w in (
+            model.kept(self.count[own], model.pair_factor), model.word(self.words[self.word[own]]))], axis=1)
+
+
+def totals(batches: DataFrame, ask, parts: int, kind: str, name: str, columns: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Sum values over all batches: ``ask(row)`` gives ascending hashes, a value (or a row of values) for each,
+    and the statistics of entries that need no sum, or None.
 
     Returns the sums for each batch's own hashes (``batch, {name}``: by part, with a mark on the
-    entries that this batch comes first with), and statistics of each part: number of entries by
-    count from 1 to one over ``RELIABLE``, number of all, and their sum.
+    entries that this batch comes first with), and the statistics of each part.
     """
     width = -(-(1 << 64) // parts)
 
     def asked(frames):
         for pdf in frames:
             for row in pdf.itertuples(index=False):
-                hashes, values = ask(row)
+                hashes, values, settled = ask(row)
                 edges = np.searchsorted(hashes, np.array([i * width for i in range(1, parts)], dtype=np.uint64))
                 for part, (h, v) in enumerate(zip(np.split(hashes, edges), np.split(values, edges))):
-                    if len(h):
-                        yield pd.DataFrame({"part": [part], "batch": [row.batch], "hashes": [packed_hashes(h)], "found": [packed(v.astype(kind))]})
+                    first = part == row.batch % parts  # every batch asks at least one part, and gets an answer
+                    if len(h) or first:
+                        yield pd.DataFrame({"part": [part], "batch": [row.batch], "hashes": [packed_hashes(h)], "found": [packed(v.astype(kind))],
+                                            "settled": [settled if first else None]})
 
     def summed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("batch")
         hashes = [unpacked_hashes(h) for h in pdf["hashes"]]
         every = np.concatenate(hashes)
-        values = np.concatenate([unpacked(v, kind) for v in pdf["found"]]).reshape(len(every), -1)
+        values = np.concatenate([unpacked(v, kind).reshape(columns, -1).T for v in pdf["found"]])
         distinct, first, of = np.unique(every, return_index=True, return_inverse=True)
-        total = np.stack([np.bincount(of, weights=v) for v in values.T], axis=1)
+        total = np.stack([np.bincount(of, weights=v, minlength=len(distinct)) for v in values.T], axis=1)
         new = np.zeros(len(every), dtype=bool)
         new[first] = True
-        counts = total[distinct != np.uint64(START_HASH), 0]
-        stats = [*[float((counts == r).sum()) for r in range(1, RELIABLE + 2)], float((counts > 0).sum()), float(counts.sum())]
+        stats = np.sum([entry_stats(total[distinct != np.uint64(START_HASH), 0]), *pdf["settled"].dropna()], axis=0)
         edges = np.cumsum([len(h) for h in hashes])[:-1]
         answers = [packed(t.astype(kind)) for t in np.split(total[of], edges)]
         return pd.DataFrame({"part": pdf["part"], "batch": pdf["batch"], "found": answers, "new": [np.packbits(n).tobytes() for n in np.split(new, edges)],
                              "stats": [stats] + [None] * (len(pdf) - 1)})
 
-    answers = tables.store(batches.mapInPandas(asked, "part int, batch long, hashes binary, found binary").groupBy("part")
+    answers = tables.store(batches.mapInPandas(asked, "part int, batch long, hashes binary, found binary, settled array<double>").groupBy("part")
                            .applyInPandas(summed, "part int, batch long, found binary, new binary, stats array<double>"), f"{name}-totals")
     by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("part", "found", "new"))).alias(name))
     return by_batch, answers.where("stats is not null").select("stats")
@@ -169,7 +205,7 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str) -> tuple[D
 
 def answer(parts, kind: str, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Sums and first-comer marks of a batch's entries, in the order it asked."""
-    found = [unpacked(p["found"], kind).reshape(-1, columns) for p in parts]
+    found = [unpacked(p["found"], kind).reshape(columns, -1).T for p in parts]
     new = [np.unpackbits(np.frombuffer(p["new"], dtype=np.uint8), count=len(f)).astype(bool) for p, f in zip(parts, found)]
     return np.concatenate(found), np.concatenate(new)
 
@@ -209,46 +245,45 @@ class Model:
 
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row; learns from those not held out."""
-    batches = tables.store(encoded(docs.withColumn("held_out", held_out)), "encoded")
+    batches = tables.store_in_buckets(encoded(docs.withColumn("held_out", held_out)), "batch", "encoded")
     size = batches.agg(F.sum(F.length("words") / 8).alias("words"), F.sum(F.aggregate("sizes", F.lit(0), lambda a, b: a + b)).alias("tokens")).first()
     parts = lambda entries: max(1, int(-(-(entries or 0) // PART_ENTRIES)))
+    added = lambda df: np.array([x or 0.0 for x in df.agg(*[F.sum(F.col("stats")[i]) for i in range(RELIABLE + 3)]).first()])
 
-    def pair_counts(row):
+    def all_words(row):
         batch = Batch(row)
-        _, _, hashes, of_token = batch.pairs()
-        return hashes, np.bincount(of_token[batch.learned], minlength=len(hashes))
+        return batch.words, np.stack([batch.word_counts(), np.ones(len(batch.words), dtype=np.int64)], axis=1), None
 
-    words, word_stats = totals(batches, lambda row: (unpacked_hashes(row.words), Batch(row).word_counts()), parts(size["words"]), "int64", "word")
-    pairs, pair_stats = totals(batches, pair_counts, parts(size["tokens"]), "int32", "pair")
-    added = lambda df: np.array([x or 0.0 for x in df.agg(*[F.sum(F.col("stats")[i]) for i in range(RELIABLE + 3)]).first()])
+    words, word_stats = totals(batches, all_words, parts(size["words"]), "int64", "word", columns=2)
+    known = batches.join(words, "batch")
+
+    def open_pairs(row):
+        pairs = Pairs(row)
+        return pairs.hashes[pairs.open], pairs.count[pairs.open], entry_stats(pairs.count[~pairs.open])
+
+    pairs, pair_stats = totals(known, open_pairs, parts(size["tokens"]), "int32", "pair")
+    known = known.join(pairs, "batch")
     counts = added(word_stats)
-    learned = counts[-1] > 0
-    model = Model(counts, added(pair_stats)) if learned else None
-    known = batches.join(words, "batch").join(pairs, "batch")
+    model = Model(counts, added(pair_stats)) if counts[-1] > 0 else None
 
-    def followed(row):
-        batch = Batch(row)
-        context, word, _, _ = batch.pairs()
-        count, (pair, new) = answer(row.word, "int64")[0][:, 0], answer(row.pair, "int32")
-        own = new & (pair[:, 0] > 0)
-        sums = [np.bincount(context[own], weights=w, minlength=len(count)) for w in (
-            model.kept(pair[own, 0], model.pair_factor), model.word(count[word[own]]))] if learned else [np.zeros(len(count))] * 2
-        return batch.words, np.stack(sums, axis=1)
+    def open_contexts(row):
+        pairs = Pairs(row).complete(row)
+        return pairs.batch.words[pairs.open_words], pairs.followed(model)[pairs.open_words], None
 
-    seen, _ = totals(known, followed, parts(size["words"]), "float64", "seen")
+    seen, _ = totals(known, open_contexts, parts(size["words"]), "float64", "seen", columns=2)
 
     def scores(frames):
         for pdf in frames:
             for row in pdf.itertuples(index=False):
-                batch = Batch(row)
-                context, word, _, of_token = batch.pairs()
-                count, pair, sums = answer(row.word, "int64")[0][:, 0], answer(row.pair, "int32")[0][:, 0], answer(row.seen, "float64", 2)[0]
-                chance = np.log10(model.pair(pair, count[context], count[word], sums[context])) if learned else np.zeros(len(pair))
+                pairs = Pairs(row).complete(row)
+                batch, count, sums = pairs.batch, pairs.words, pairs.followed(model)
+                sums[pairs.open_words] = answer(row.seen, "float64", 2)[0]
+                chance = np.log10(model.pair(pairs.count, count[pairs.context], count[pairs.word], sums[pairs.context])) if model else np.zeros(len(pairs.count))
                 base = np.log10((count + 1) / (counts[-1] + counts[-2] + 1))
                 add = lambda x: np.bincount(batch.doc, weights=x, minlength=len(batch.ids))
                 yield pd.DataFrame({"doc_id": batch.ids, "held_out": batch.held, "n_tokens": add(np.ones(len(batch.word))).astype(int),
                                     "n_known": add(count[batch.word] > 0).astype(int), "train_tokens": int(counts[-1]),
-                                    "base_score": add(base[batch.word]), "score": add(chance[of_token])})
+                                    "base_score": add(base[batch.word]), "score": add(chance[pairs.of_token])})
 
     return known.join(seen, "batch").mapInPandas(
         scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -20,6 +20,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return workspace.materialize(df, workspace.new_dir(df.sparkSession, name))
 
 
+def store_in_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``store``, in as many buckets of ``key`` as the session has shuffle partitions: joins on ``key`` leave these rows in place."""
+    spark = df.sparkSession
+    path = workspace.new_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.option("path", path).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table)
+    return spark.table(table)
+
+
 def split_of(doc_id: str | Column, modulus: int) -> Column:
     """Stable split number of a document: checksum of its id as text, modulo ``modulus`` (NULL id: 0)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % modulus, F.lit(0))

@@ -195,6 +195,14 @@ def test_language_model_is_normalised(spark):
     assert model.pair(followers, np.full(3, context), np.array([1, 2, 3]), np.repeat(seen, 3, 0)).sum() + left[0] == pytest.approx(1)
 
 
+def test_likelihoods_do_not_depend_on_how_texts_are_dealt_to_batches(spark):
+    rows = [(i, " ".join(words(40, i, 60)) + f" only{i} w{i}") for i in range(30)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    one, several = ({r["doc_id"]: r["score"] for r in katz.scored(dealt, F.col("doc_id") % 4 == 0).collect()}
+                    for dealt in (texts.coalesce(1), texts.repartition(6, "doc_id")))
+    assert len(one) == 30 and several == pytest.approx(one)
+
+
 def test_quotes_give_threads(spark):
     rows = [(1, 0, "a", "Shall we meet?\nAt noon."), (1, 1, "b", "a wrote:\n> Shall we  MEET?\nYes."), (1, 2, "c", "> At noon.\nToo late."),
             (1, 3, "a", "b wrote:\n> > Shall we meet?\n> Yes.\nGood."), (1, 4, "d", "> nobody said this\nHm."), (2, 0, "a", None), (1, None, "x", "lost")]
