@@ -162,6 +162,11 @@ class Pairs:
             model.kept(self.count[own], model.pair_factor), model.word(self.words[self.word[own]]))], axis=1)
 
 
+def for_each_batch(batches: DataFrame, work, schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each batch; a task holds one batch at a time, however many are stored."""
+    return batches.groupBy("batch").applyInPandas(lambda pdf: work(next(pdf.itertuples(index=False))), schema)
+
+
 def totals(batches: DataFrame, ask, parts: int, kind: str, name: str, columns: int = 1) -> tuple[DataFrame, DataFrame]:
     """Sum values over all batches: ``ask(row)`` gives ascending hashes, a value (or a row of values) for each,
     and the statistics of entries that need no sum, or None.
@@ -171,16 +176,14 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str, columns: i
     """
     width = -(-(1 << 64) // parts)
 
-    def asked(frames):
-        for pdf in frames:
-            for row in pdf.itertuples(index=False):
-                hashes, values, settled = ask(row)
-                edges = np.searchsorted(hashes, np.array([i * width for i in range(1, parts)], dtype=np.uint64))
-                for part, (h, v) in enumerate(zip(np.split(hashes, edges), np.split(values, edges))):
-                    first = part == row.batch % parts  # every batch asks at least one part, and gets an answer
-                    if len(h) or first:
-                        yield pd.DataFrame({"part": [part], "batch": [row.batch], "hashes": [packed_hashes(h)], "found": [packed(v.astype(kind))],
-                                            "settled": [settled if first else None]})
+    def asked(row) -> pd.DataFrame:
+        hashes, values, settled = ask(row)
+        edges = np.searchsorted(hashes, np.array([i * width for i in range(1, parts)], dtype=np.uint64))
+        first, out = row.batch % parts, []  # every batch asks at least this part, and gets an answer
+        for part, (h, v) in enumerate(zip(np.split(hashes, edges), np.split(values, edges))):
+            if len(h) or part == first:
+                out.append((part, row.batch, packed_hashes(h), packed(v.astype(kind)), settled if part == first else None))
+        return pd.DataFrame(out, columns=["part", "batch", "hashes", "found", "settled"])
 
     def summed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("batch")
@@ -197,7 +200,7 @@ def totals(batches: DataFrame, ask, parts: int, kind: str, name: str, columns: i
         return pd.DataFrame({"part": pdf["part"], "batch": pdf["batch"], "found": answers, "new": [np.packbits(n).tobytes() for n in np.split(new, edges)],
                              "stats": [stats] + [None] * (len(pdf) - 1)})
 
-    answers = tables.store(batches.mapInPandas(asked, "part int, batch long, hashes binary, found binary, settled array<double>").groupBy("part")
+    answers = tables.store(for_each_batch(batches, asked, "part int, batch long, hashes binary, found binary, settled array<double>").groupBy("part")
                            .applyInPandas(summed, "part int, batch long, found binary, new binary, stats array<double>"), f"{name}-totals")
     by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("part", "found", "new"))).alias(name))
     return by_batch, answers.where("stats is not null").select("stats")
@@ -272,21 +275,19 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
 
     seen, _ = totals(known, open_contexts, parts(size["words"]), "float64", "seen", columns=2)
 
-    def scores(frames):
-        for pdf in frames:
-            for row in pdf.itertuples(index=False):
-                pairs = Pairs(row).complete(row)
-                batch, count, sums = pairs.batch, pairs.words, pairs.followed(model)
-                sums[pairs.open_words] = answer(row.seen, "float64", 2)[0]
-                chance = np.log10(model.pair(pairs.count, count[pairs.context], count[pairs.word], sums[pairs.context])) if model else np.zeros(len(pairs.count))
-                base = np.log10((count + 1) / (counts[-1] + counts[-2] + 1))
-                add = lambda x: np.bincount(batch.doc, weights=x, minlength=len(batch.ids))
-                yield pd.DataFrame({"doc_id": batch.ids, "held_out": batch.held, "n_tokens": add(np.ones(len(batch.word))).astype(int),
-                                    "n_known": add(count[batch.word] > 0).astype(int), "train_tokens": int(counts[-1]),
-                                    "base_score": add(base[batch.word]), "score": add(chance[pairs.of_token])})
-
-    return known.join(seen, "batch").mapInPandas(
-        scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def scores(row) -> pd.DataFrame:
+        pairs = Pairs(row).complete(row)
+        batch, count, sums = pairs.batch, pairs.words, pairs.followed(model)
+        sums[pairs.open_words] = answer(row.seen, "float64", 2)[0]
+        chance = np.log10(model.pair(pairs.count, count[pairs.context], count[pairs.word], sums[pairs.context])) if model else np.zeros(len(pairs.count))
+        base = np.log10((count + 1) / (counts[-1] + counts[-2] + 1))
+        add = lambda x: np.bincount(batch.doc, weights=x, minlength=len(batch.ids))
+        return pd.DataFrame({"doc_id": batch.ids, "held_out": batch.held, "n_tokens": add(np.ones(len(batch.word))).astype(int),
+                             "n_known": add(count[batch.word] > 0).astype(int), "train_tokens": int(counts[-1]),
+                             "base_score": add(base[batch.word]), "score": add(chance[pairs.of_token])})
+
+    return for_each_batch(known.join(seen, "batch"), scores,
+                          "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
