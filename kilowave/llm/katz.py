@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from kilowave.llm import tables
 
 #: Tokens encoded together, and entries of a count table in one task.
-BATCH_TOKENS, PART_ENTRIES = 1_000_000, 500_000
+BATCH_TOKENS, PART_ENTRIES = 700_000, 500_000
 #: Counts above this are reliable and are not discounted.
 RELIABLE = 5
 #: What stands before the first word, and the token after the last; no word holds a space.
@@ -110,10 +110,10 @@ class Batch:
     """One encoded batch: its tokens with their contexts, and its distinct pairs in the order of their hashes."""
 
     def __init__(self, row):
-        flat = unpacked(zlib.decompress(row.tokens), "int32").astype(np.int64)
+        flat = unpacked(zlib.decompress(row.tokens), "int32")
         self.words, self.ids, self.held = unpacked_hashes(row.words), row.ids, np.array(row.held_out, dtype=bool)
         sizes = np.array(row.sizes)
-        self.doc = np.repeat(np.arange(len(sizes)), sizes - 1)
+        self.doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - 1)
         first = np.zeros(len(flat), dtype=bool)
         first[np.cumsum(sizes) - sizes] = True
         self.word, self.context = flat[~first], flat[np.flatnonzero(~first) - 1]
@@ -126,7 +126,7 @@ class Batch:
 
     def pairs(self):
         """Context, word and hash of each distinct pair, and the pair of each token."""
-        codes, of_token = np.unique(self.context * len(self.words) + self.word, return_inverse=True)
+        codes, of_token = np.unique(self.context.astype(np.int64) * len(self.words) + self.word, return_inverse=True)
         context, word = np.divmod(codes, len(self.words))
         hashes = pair_hash(self.words[context], self.words[word])
         order = np.argsort(hashes, kind="stable")
