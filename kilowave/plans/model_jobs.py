@@ -75,7 +75,7 @@ def _has_rows(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
 
 
-def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams | None = None, history: bool = False) -> str | None:
+def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams | None = None, history: bool = True) -> str | None:
     """Train the pooled boosted-tree model with early stopping and save its bundle; None without train rows."""
     params = params or gbt.BoostParams()
     inputs = [tables.table_path(tables_dir, n) for n in ("feed_points", "feed_batches", "series_history", "areas", "holidays")]
@@ -107,10 +107,10 @@ def score(spark: SparkSession, bundle: dict, rows: DataFrame) -> DataFrame:
     return gbt.predict(bundle["model"], scaled)
 
 
-def train_gbt_forecast(spark: SparkSession, tables_dir: str, history: bool = False) -> DataFrame:
+def train_gbt_forecast(spark: SparkSession, tables_dir: str, history: bool = True) -> DataFrame:
     """Test-split predictions of the pooled boosted-tree model (empty when there are no train rows).
 
-    With ``history``, the table ``series_history`` adds the years before the feeds begin.
+    The table ``series_history`` adds the years before the feeds begin, unless ``history`` is false.
     """
     path = train_bundle(spark, tables_dir, history=history)
     if path is None:
@@ -120,25 +120,25 @@ def train_gbt_forecast(spark: SparkSession, tables_dir: str, history: bool = Fal
     return score(spark, b, rows).select("area", "ts", "label", "prediction")
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables_dir: str, history: bool = True) -> DataFrame:
     """Test predictions before saving and after reloading the bundle from storage."""
-    path = train_bundle(spark, tables_dir)
+    path = train_bundle(spark, tables_dir, history=history)
     if path is None:
         schema = StructType([StructField("area", StringType()), StructField("ts", TimestampType()),
                              StructField("before", DoubleType()), StructField("after", DoubleType())])
         return spark.createDataFrame([], schema)
-    rows = model_rows(spark, tables_dir).where(F.col("split") == "test")
+    rows = model_rows(spark, tables_dir, history).where(F.col("split") == "test")
     predicted = lambda bundle, name: score(spark, bundle, rows).select("area", "ts", F.col("prediction").alias(name))
     before = workspace.materialize(predicted(_FITTED[path], "before"), workspace.new_dir(spark, "roundtrip-before"))
     after = predicted(bundles.load_bundle(spark, path), "after")
     return before.join(after, ["area", "ts"]).select("area", "ts", "before", "after")
 
 
-def top_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+def top_features(spark: SparkSession, tables_dir: str, n: int = 20, history: bool = True) -> DataFrame:
     """The ``n`` most important features of the trained model, ties by name."""
     schema = StructType([StructField("rank", IntegerType()), StructField("feature", StringType()),
                          StructField("importance", DoubleType())])
-    path = train_bundle(spark, tables_dir)
+    path = train_bundle(spark, tables_dir, history=history)
     if path is None:
         return spark.createDataFrame([], schema)
     b = bundles.load_bundle(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,19 @@ def test_history_fills_only_what_the_store_lacks(spark):
     assert got == {0: 1.0, 1: 5.0, 2: None, 3: None}
 
 
+def test_boosted_tree_jobs_train_on_the_history(spark, data_root, monkeypatch):
+    # the feeds of these tables begin after the training period, so all train rows are older observations
+    from kilowave.plans import model_jobs
+
+    small = partial(gbt.BoostParams, max_trees=2, max_depth=2)
+    monkeypatch.setattr(gbt, "BoostParams", small)
+    tables_dir = f"{data_root}/sf0.01"
+    forecast = model_jobs.train_gbt_forecast(spark, tables_dir)
+    assert forecast.where("prediction is not null").count() > 0
+    assert model_jobs.top_features(spark, tables_dir).count() == 20
+    assert model_jobs.model_roundtrip(spark, tables_dir).where("before = after").count() == forecast.count()
+
+
 def test_bundle_roundtrip_predicts_the_same(spark, tmp_path):
     from kilowave.sources import bundles
 
