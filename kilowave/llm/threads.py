@@ -1,8 +1,8 @@
 """Rebuild conversations from quoted replies.
 
 Mail and forum posts repeat what they answer behind ``>`` marks.  Every quoted line is a passage:
-its marks give the quote level, and a hash of its normalised words finds the message that first
-said it in the same conversation.  The least quoted level names the message that is answered.
+its marks give the quote level, and a hash of its normalised words finds the message that last
+said it before in the same conversation.  The least quoted level names the message that is answered.
 Quotes and the line that introduces them ("Ann wrote:") are then removed, and each message gets its
 thread, its depth in it, and its place in reply order, in which answers follow what they answer.
 
@@ -13,13 +13,13 @@ are ignored; an empty table gives no conversations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowave.llm import tables
 
 MARKS = r"^((?:[ \t]*>)+)"
-#: Turns whose places are counted in one task.
+#: Turns that one task sorts, to count places or to find who said a line.
 BLOCK_TURNS = 1000
 
 
@@ -32,17 +32,42 @@ def passages(messages: DataFrame) -> DataFrame:
                         F.when(words != "", F.xxhash64(words)).alias("passage")).where("passage is not null")
 
 
+def last_said(lines: DataFrame) -> DataFrame:
+    """The quoted rows of ``lines`` with ``said``, the latest earlier turn whose writer said the passage.
+
+    A running maximum over sayings and quotes, taken per block of turns and carried from block to
+    block: a frequent line is not paired with itself, and no task sorts all its turns.
+    """
+    lines = lines.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    own = F.when(F.col("level") == 0, F.col("turn"))
+    in_block = Window.partitionBy("conv_id", "passage", "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    blocks_before = Window.partitionBy("conv_id", "passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (lines.groupBy("conv_id", "passage", "block").agg(F.max(own).alias("last"))
+               .select(F.col("conv_id").alias("_conv"), F.col("passage").alias("_passage"), F.col("block").alias("_block"),
+                       F.max("last").over(blocks_before).alias("carried")).where("carried is not null"))
+    return (lines.withColumn("said", F.max(own).over(in_block)).where("level > 0")
+            .join(carried, (F.col("conv_id") == F.col("_conv")) & (F.col("passage") == F.col("_passage")) & (F.col("block") == F.col("_block")), "left")
+            .select("conv_id", "turn", "level", "passage", F.coalesce("said", "carried").alias("said")).where("said is not null"))
+
+
 def answered(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, parent_turn`` of the messages that quote an earlier one."""
-    found = passages(messages)
-    # one row per passage: the first to say it is the original, however often it comes again
-    first = (found.where("level = 0").groupBy(F.col("conv_id").alias("_conv"), F.col("passage").alias("_passage"))
-             .agg(F.min("turn").alias("said")))
-    quoted = found.where("level > 0").distinct()
-    linked = quoted.join(first, (F.col("conv_id") == F.col("_conv")) & (F.col("passage") == F.col("_passage"))
-                         & (F.col("said") < F.col("turn")))
-    # the least level, and of its originals the latest
-    return linked.groupBy("conv_id", "turn").agg((-F.min(F.struct("level", (-F.col("said")).alias("back")))["back"]).alias("parent_turn"))
+    """``conv_id, turn, parent_turn`` of the messages that quote an earlier one.
+
+    The passages of the least quoted level decide.  Where they were last said in different messages,
+    the earliest of these is answered if it said them all (the others only repeat a line of it),
+    else the latest.
+    """
+    lines = (passages(messages).where("conv_id is not null and turn is not null")
+             .groupBy("conv_id", "passage", "turn", (F.col("level") > 0).alias("quoted")).agg(F.min("level").alias("level")))
+    levels = last_said(lines).groupBy("conv_id", "turn", "level").agg(
+        F.min("said").alias("earliest"), F.max("said").alias("latest"), F.collect_list("passage").alias("passages"))
+    least = levels.groupBy("conv_id", "turn").agg(F.min(F.struct("level", "earliest", "latest", "passages")).alias("least")).select("conv_id", "turn", "least.*")
+    # only where the messages differ is there a passage to look up
+    asked = least.select("conv_id", "turn", "earliest", "latest", F.explode_outer(F.when(F.col("earliest") < F.col("latest"), F.col("passages"))).alias("passage"))
+    own = lines.where("level = 0").select(F.col("conv_id").alias("_conv"), F.col("passage").alias("_passage"), F.col("turn").alias("_turn"))
+    checked = asked.join(own, (F.col("conv_id") == F.col("_conv")) & (F.col("passage") == F.col("_passage")) & (F.col("earliest") == F.col("_turn")), "left")
+    return checked.groupBy("conv_id", "turn").agg(
+        F.when(F.every(F.col("_turn").isNotNull()), F.min("earliest")).otherwise(F.max("latest")).alias("parent_turn"))
 
 
 def threads(answers: DataFrame) -> DataFrame:

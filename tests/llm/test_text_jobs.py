@@ -211,3 +211,13 @@ def test_quotes_give_threads(spark):
     shape = {k: (r["parent_turn"], r["thread_turn"], r["depth"], r["place"], r["text"]) for k, r in got.items()}
     assert shape == {(1, 0): (None, 0, 0, 0, "Shall we meet?\nAt noon."), (1, 1): (0, 0, 1, 1, "Yes."), (1, 2): (0, 0, 1, 2, "Too late."),
                      (1, 3): (1, 0, 2, 3, "Good."), (1, 4): (None, 4, 0, 0, "Hm."), (2, 0): (None, 0, 0, 0, ""), (1, None): (None, None, 0, 0, "lost")}
+
+
+@pytest.mark.parametrize("block_turns", [2, 1000])
+def test_a_repeated_line_answers_the_latest_message_that_said_it(spark, monkeypatch, block_turns):
+    monkeypatch.setattr(threads, "BLOCK_TURNS", block_turns)
+    # made-up chat turns: "Yes." is said in turns 1, 5 and 7; turn 8 quotes all of turn 1, turn 9 lines of two messages
+    texts = ["Lunch?", "Yes.\nAt one.", "Rain today.", "Bring a coat.", "Is it cold?", "Yes.", "> Yes.\nThanks.", "Yes.", "> Yes.\n> At one.\nFine.",
+             "> Lunch?\n> Bring a coat.\nBoth.", "> > Yes.\n> Thanks.\nWelcome."]
+    messages = spark.createDataFrame([(1, i, "a", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    assert {r["turn"]: r["parent_turn"] for r in threads.answered(messages).collect()} == {6: 5, 8: 1, 9: 3, 10: 6}
