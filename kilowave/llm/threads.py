@@ -4,7 +4,8 @@ Mail and forum posts repeat what they answer behind ``>`` marks.  Every quoted l
 its marks give the quote level, and a hash of its normalised words finds the message that last
 said it before in the same conversation.  The least quoted level names the message that is answered.
 Quotes and the line that introduces them ("Ann wrote:") are then removed, and each message gets its
-thread, its depth in it, and its place in reply order, in which answers follow what they answer.
+thread, its depth in it, and its place.  Places are in order of time: an answer comes after what it
+answers, but branches of a thread interleave as they were written; ``parent_turn`` tells them apart.
 
 Results for odd input: a NULL or empty text is a message without words; a message whose quotes match
 nothing starts a thread; repeated rows each keep a place; a NULL turn stands alone; other columns
