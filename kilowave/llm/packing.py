@@ -1,8 +1,10 @@
 """Pack documents into padded batches with optimal length buckets.
 
 A batch pads its documents to the length of its bucket.  Dynamic programming over the histogram of
-all lengths finds the bucket boundaries with the least padding.  Inside a bucket, batches hold as
-many documents as the token budget allows at the bucket's length.
+all lengths finds the bucket boundaries with the least padding.  Long lengths that differ by less than
+one part in ``STEPS`` are never cut apart, so the padding is the least up to that step; every boundary
+is the length of a document.  Inside a bucket, batches hold as many documents as the token budget
+allows at the bucket's length.
 
 Results for odd input: a NULL or empty text has length 0 and needs no padding (bucket 0 where all
 texts are empty, else the shortest bucket); a document longer than the budget is a batch of its own,
@@ -70,10 +72,11 @@ def pack(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
     comes to the driver.
     """
     lengths = tables.store(docs.select("doc_id", tables.word_count("text").alias("length")), "pack-lengths")
-    histogram = lengths.groupBy(stepped("length").alias("upto")).count().orderBy("upto").toPandas()
-    bounds = boundaries(histogram["upto"].to_numpy(dtype=float), histogram["count"].to_numpy(dtype=float), buckets) or [0]
-    bucket = F.element_at(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b >= F.col("upto")), 1)
-    rows = lengths.withColumn("upto", stepped("length")).withColumn("bucket", bucket).drop("upto")
+    histogram = (lengths.groupBy(stepped("length").alias("upto")).agg(F.count(F.lit(1)).alias("count"), F.max("length").alias("longest"))
+                 .orderBy("upto").toPandas())
+    bounds = boundaries(histogram["longest"].to_numpy(dtype=float), histogram["count"].to_numpy(dtype=float), buckets) or [0]
+    bucket = F.element_at(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b >= F.col("length")), 1)
+    rows = lengths.withColumn("bucket", bucket)
     # a fixed number of rows per part, however many documents a bucket holds
     parts = max(1, int(histogram["count"].sum() // 50_000))
     rows = tables.numbered(rows, ["bucket"], F.pmod(F.xxhash64("doc_id"), F.lit(parts)), [F.col("doc_id"), F.col("length")], "place")

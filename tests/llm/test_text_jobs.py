@@ -144,6 +144,12 @@ def test_batches_hold_the_budget_and_every_row(docs):
     assert len({(r["bucket"], r["batch"], r["slot"]) for r in got}) == len(got)
 
 
+def test_long_documents_are_padded_to_the_longest_of_their_bucket(spark):
+    rows = [(i, "w " * n) for i, n in enumerate([3, 301, 1001, 5001, 4990])]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), buckets=4).collect()
+    assert {(r["length"], r["bucket"]) for r in got} == {(3, 3), (301, 301), (1001, 1001), (5001, 5001), (4990, 5001)}
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark):
     draw = np.random.default_rng(2)
     rows = [(i, (draw.normal(size=6) * 0.3).tolist()) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 340)]
