@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from hashlib import blake2b
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,7 @@ from kilowave.llm import links, tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Sketches per text, and shingles in each: two texts at the least similarity share one of them with probability 0.9998.
+#: Sketches per text, and shingles in each: two texts at the least similarity share one of them with probability 0.9985 or more, long ones 0.9998.
 SKETCHES, KEPT = 16, 4
 #: Texts on each side of one comparison between parts of a bucket.
 BLOCK_TEXTS = 2_000
@@ -68,16 +69,27 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return h
 
 
+def hashed(h: np.ndarray, kept: np.ndarray) -> list[int]:
+    """One hash for each row of ``kept``, the places of some shingles in text order."""
+    total = np.zeros(len(kept), dtype=np.uint64)
+    for column in kept.T:
+        total = mixed(total * np.uint64(31) + h[column])
+    return (total >> np.uint64(1)).astype(np.int64).tolist()
+
+
 def sketches(h: np.ndarray) -> list[int]:
-    """One hash per sketch of the shingles it keeps, in text order."""
+    """One hash per sketch of the shingles it keeps, in text order.
+
+    Texts with at most one shingle more than a sketch keeps add every choice of shingles, since
+    their sketches have too few to choose from to find a copy that is one word longer.
+    """
     out = []
     for block in np.split(MULTIPLIERS, SKETCHES) if len(h) > 20_000 else [MULTIPLIERS]:
         ranked = mixed(h[None, :] * block[:, None])
         kept = np.sort(np.argpartition(ranked, KEPT - 1, axis=1)[:, :KEPT] if len(h) > KEPT else np.tile(np.arange(len(h)), (len(block), 1)), axis=1)
-        total = np.zeros(len(block), dtype=np.uint64)
-        for column in kept.T:
-            total = mixed(total * np.uint64(31) + h[column])
-        out += (total >> np.uint64(1)).astype(np.int64).tolist()
+        out += hashed(h, kept)
+    if KEPT <= len(h) <= KEPT + 1:
+        out += hashed(h, np.array(list(combinations(range(len(h)), KEPT))))
     return out
 
 
@@ -85,7 +97,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     """Aligned shingles over all shingles of both texts; 0 where it is certainly below ``least``."""
     if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
         return 0.0
-    band = (len(a) + len(b)) * (1 - least) / (1 + least)
+    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1e-6  # a shift of exactly the band counts, however it is rounded
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     close = np.abs(at_a - at_b) <= band
     order = np.argsort(at_a[close])
@@ -177,7 +189,9 @@ def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id, group_size, kept``: near copies share a group, and its smallest id stays."""
     rows = tables.store(sketched(docs), "sketched")
     first = tables.store(rows.groupBy("same_words").agg(F.min(F.struct("doc_id", "length", "sketch")).alias("first")).select("same_words", "first.*"), "distinct-words")
-    marks = first.select("doc_id", "length", F.posexplode("sketch").alias("nr", "mark"))
+    # the added choices of short texts come after the sketches and share one number
+    marks = (first.select("doc_id", "length", F.posexplode("sketch").alias("nr", "mark"))
+             .withColumn("nr", F.least("nr", F.lit(SKETCHES))))
     counts = marks.groupBy("nr", "mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowded = tables.store(marks.join(counts, ["nr", "mark"]), "crowded")
     # the text that shares most with others is the likeliest original, the others hang on it

@@ -74,6 +74,13 @@ def test_near_copies_follow_edits(docs):
     assert group[4] == group[5] == group[6] and group[8] == group[9] and group[7] == 7
 
 
+def test_short_texts_find_every_copy_with_a_word_added(spark):
+    texts = [" ".join(words(8, 100 + i, 100_000)) for i in range(300)]
+    rows = [(2 * i, t) for i, t in enumerate(texts)] + [(2 * i + 1, f"{t} more" if i % 2 else f"more {t}") for i, t in enumerate(texts)]
+    groups = near.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["group_id"] == r["doc_id"] // 2 * 2 and r["group_size"] == 2 for r in groups) and len(groups) == 600
+
+
 def test_leftover_texts_are_linked_through_any_text_of_the_bucket(spark):
     base = words(200, 5, 10_000)
     near_to = lambda *at: " ".join("other" + str(i) if i in at else w for i, w in enumerate(base))
