@@ -46,33 +46,44 @@ SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 65_536
 #: Pieces of text whose ids a worker remembers.
 KNOWN_PIECES = 1_000_000
 
-#: A space and Latin letters, up to a character that surely ends the word: byte-level tokenizers never join
-#: such a piece with what lies around it, so it has the same ids everywhere.
-PIECE = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)(?=[\s.,;:!?]|\Z)")
+#: A space and Latin letters that no letter or apostrophe follows: byte-level tokenizers never join such a
+#: piece with what lies around it, so it has the same ids everywhere.
+PIECE = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)(?![\w'])")
 
 
-class Encoder:
-    """Serialized ids of texts; ids of frequent pieces are looked up, not computed again."""
+class Encoder(dict):
+    """Serialized ids of texts.  As a mapping it holds the ids of pieces met before and computes others."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         told = json.loads(definition)
         first = told.get("pre_tokenizer") or {}
         self.tokenizer = Tokenizer.from_str(definition)
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.in_pieces = (first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space")
                           and not told.get("normalizer") and not any(" " in t["content"] for t in told.get("added_tokens", [])))
 
-    def serialized(self, texts: list[str]) -> list[bytes]:
-        cut = [PIECE.split(text) if self.in_pieces else [text] for text in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.width).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+    def __missing__(self, piece: str) -> bytes:
+        word = piece[1:]
+        if self.in_pieces and piece[0] == " " and word.isascii() and word.isalpha():
+            ids = [t.id for t in self.model.tokenize("Ġ" + word)]  # how byte-level models spell a space
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = self.packed(ids)
+        return found
+
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def serialized(self, text: str) -> bytes:
+        if not self.in_pieces:
+            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self) > KNOWN_PIECES:
+            self.clear()
+        return b"".join([self[piece] for piece in PIECE.split(text) if piece])
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +117,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None
 
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n_docs // SAMPLE_DOCS))) == 0
     sample = rows.where(drawn & F.length("text").between(1, SAMPLE_CHARS)).limit(2 * SAMPLE_DOCS).select("text").collect()
-    dictionary = trained_dictionary(encoder(definition.value).serialized([r["text"] for r in sample]))
+    dictionary = trained_dictionary([encoder(definition.value).serialized(r["text"]) for r in sample])
     mark = sha256(dictionary).hexdigest()
     fs, root = opened(folder)
     fs.create_dir(root, recursive=True)
@@ -115,19 +126,18 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None
 
     def to_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
-        end = np.array([end_id], encode.width).tobytes()
+        end = encode.packed([end_id])
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None).compress
         fs, root = opened(folder)
         out, name, entries, place = None, f"{uuid.uuid4().hex}.tokens", [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode.serialized(part["text"].to_pylist())):
-                    out = out or fs.open_output_stream(f"{root}/{name}")
-                    frame = compress(ids + end)
-                    out.write(frame)
-                    entries.append((doc_id is not None, doc_id or 0, place, len(frame), (len(ids) + len(end)) // len(end)))
-                    place += len(frame)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                out = out or fs.open_output_stream(f"{root}/{name}")
+                ids, doc_id = encode.serialized(text.as_py()) + end, doc_id.as_py()
+                frame = compress(ids)
+                out.write(frame)
+                entries.append((doc_id is not None, doc_id or 0, place, len(frame), len(ids) // len(end)))
+                place += len(frame)
         if out:
             index = np.array(entries, INDEX)
             out.write(index.tobytes())
