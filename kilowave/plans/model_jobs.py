@@ -90,7 +90,7 @@ def train_bundle(spark: SparkSession, tables_dir: str, params: gbt.BoostParams |
     model, best = gbt.fit_early_stopped(train, valid if _has_rows(valid) else None, names, params)
     path = workspace.new_dir(spark, "bundle-gbt")
     bundles.save_bundle(spark, path, "gbt_24h", "gbt", names, 24, model=model, scaler=scaler,
-                        params={k: v for k, v in vars(params).items() if k != "extra"}, best_round=best)
+                        params=vars(params), best_round=best)
     _BUNDLES[key] = path
     _FITTED[path] = {"kind": "gbt", "features": names, "model": model, "scaler": scaler}
     return path

@@ -73,7 +73,7 @@ def test_boosted_trees_learn_a_planted_signal_and_stop_early(spark):
     pdf = pd.DataFrame({"x1": x1, "x2": x2, "lag": np.roll(y, 1), "label": y, "i": np.arange(n)})
     df = spark.createDataFrame(pdf)
     train, valid, test = df.where("i < 1000"), df.where("i >= 1000 and i < 1250"), df.where("i >= 1250")
-    params = gbt.BoostParams(max_trees=60, max_depth=3, learning_rate=0.3, patience=5, first_cap=20)
+    params = gbt.BoostParams(max_trees=60, max_depth=3, learning_rate=0.3, patience=5)
     model, best = gbt.fit_early_stopped(train, valid, ["x1", "x2", "lag"], params)
     assert 1 <= best <= 60
     pred = gbt.predict(model, test)
