@@ -1,190 +1,263 @@
-"""Regression with ARIMA errors, fitted for every area in one job.
+"""Regression with seasonal ARIMA errors, fitted for every area from sums.
 
-Model per area, on standardised covariates ``x`` (fitted on train)::
+Model per area, on standardised covariates ``x``::
 
-    y_t = x_t' b + u_t,      (1 - phi_1 B - ... - phi_p B^p)(1 - B) u_t = (1 + theta_1 B + ...) e_t
+    y_t = x_t' b + u_t
+    phi(B) PHI(B^s) (1 - B)^d (1 - B^s)^D u_t = theta(B) THETA(B^s) e_t
 
-Estimation follows Hannan and Rissanen (Biometrika, 1982), which needs only
-least squares: ``b`` from the regression of ``diff(y)`` on ``diff(x)``; a long
-autoregression of the differenced regression errors estimates the shocks;
-a second regression on lagged errors and lagged shocks gives the ARMA terms.
-Each area's hourly history (bounded by its time span, about 9k rows a year)
-is one ``applyInPandas`` group, so areas fit in parallel and the NumPy solve
-stays a small per-area helper.
+Estimation follows Hannan and Rissanen (Biometrika, 1982), which needs only least squares, and so only sums
+of products: of the differenced series for ``b``, then of the lagged regression errors ``w``.  A long
+autoregression expresses the shocks ``e`` by lags of ``w``; the regression on lagged errors and shocks
+therefore needs no further pass over the data, for one order or for many.
 
-Forecasts run through any gap in time: the error forecast ``h`` hours past the
-last training hour decays geometrically, so every test timestamp gets the
-forecast for its own distance from the end of training.
+Sums are taken over blocks of hours that carry the few hours before them, so no task holds the history of
+an area, and hours are told apart by time: a product that would reach across a gap is left out.  A fitted
+model is a row of a table: coefficients and the last errors of its area.  Forecasts are made from that row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+#: Hours that one task adds up at a time.
+BLOCK_HOURS = 4096
+#: Lags of the long autoregression, beside those of a season.
 LONG_AR = 20
+#: Areas with fewer training rows get no model.
+LEAST_ROWS = 200
 
+MODEL = ("area string, status string, n long, b array<double>, ar array<double>, ma array<double>, sigma2 double, "
+         "levels array<double>, shocks array<double>, last_hour long")
 
-def _lagmat(v: np.ndarray, lags: int) -> np.ndarray:
-    n = len(v)
-    out = np.full((n, lags), np.nan)
-    for k in range(1, lags + 1):
-        out[k:, k - 1] = v[:-k]
-    return out
-
-
-def _ols(y: np.ndarray, X: np.ndarray):
-    coef, _, rank, _ = np.linalg.lstsq(X, y, rcond=None)
-    return coef, rank
-
-
-def hannan_rissanen(w: np.ndarray, p: int, q: int, long_ar: int = LONG_AR, start: int | None = None):
-    """ARMA(p, q) coefficients of ``w`` by two-stage least squares; also residual variance and sample size."""
-    n = len(w)
-    m = min(long_ar, max(1, n // 10))
-    if q > 0:
-        L = _lagmat(w, m)
-        ok = ~np.isnan(L).any(axis=1)
-        a, _ = _ols(w[ok], L[ok])
-        eps = np.full(n, np.nan)
-        eps[ok] = w[ok] - L[ok] @ a
-    else:
-        eps = np.zeros(n)
-    cols = []
-    if p:
-        cols.append(_lagmat(w, p))
-    if q:
-        cols.append(_lagmat(eps, q))
-    first = start if start is not None else (m + q if q else p)
-    if not cols:
-        resid = w[first:]
-        return np.zeros(0), np.zeros(0), float(np.mean(resid ** 2)), len(resid), eps
-    Z = np.hstack(cols)
-    rows = np.arange(n) >= first
-    rows &= ~np.isnan(Z).any(axis=1)
-    c, _ = _ols(w[rows], Z[rows])
-    resid = w[rows] - Z[rows] @ c
-    return c[:p], c[p:], float(np.mean(resid ** 2)), int(rows.sum()), eps
-
-
-def fit_arimax(y: np.ndarray, X: np.ndarray, p: int = 1, q: int = 1, start: int | None = None) -> dict:
-    """Fit on training rows in time order (``y``: target, ``X``: standardised covariates)."""
-    dy = np.diff(y)
-    dX = np.diff(X, axis=0)
-    k = dX.shape[1]
-    if k:
-        b, rank = _ols(dy, dX)
-        if rank < k:
-            return {"status": "singular"}
-        w = dy - dX @ b
-    else:
-        b, w = np.zeros(0), dy
-    phi, theta, sigma2, n, eps = hannan_rissanen(w, p, q, start=start)
-    if not np.isfinite(sigma2) or sigma2 <= 0:
-        return {"status": "singular"}
-    aic = n * np.log(sigma2) + 2 * (p + q + k + 1)
-    return {"status": "ok", "b": b, "phi": phi, "theta": theta, "sigma2": sigma2, "aic": float(aic), "n": n,
-            "w": w, "eps": eps, "u_last": float(y[-1] - X[-1] @ b) if k else float(y[-1])}
-
-
-def forecast(fit: dict, X_future: np.ndarray, hours_ahead: np.ndarray) -> np.ndarray:
-    """Forecast at future rows ``h`` hours past the last training hour (any gaps allowed)."""
-    phi, theta, w, eps = fit["phi"], fit["theta"], fit["w"], fit["eps"]
-    p, q = len(phi), len(theta)
-    horizon = int(hours_ahead.max()) if len(hours_ahead) else 0
-    hist_w = list(w[-max(p, 1):]) if p else []
-    hist_e = list(np.nan_to_num(eps[-max(q, 1):])) if q else []
-    dw = []
-    for j in range(horizon):
-        val = 0.0
-        for i in range(p):
-            val += phi[i] * (hist_w[-1 - i] if i < len(hist_w) else 0.0)
-        for i in range(q):
-            val += theta[i] * (hist_e[-1 - i] if i < len(hist_e) else 0.0)
-        dw.append(val)
-        hist_w.append(val)
-        hist_e.append(0.0)
-    cum = np.concatenate([[0.0], np.cumsum(dw)])
-    u = fit["u_last"] + cum[hours_ahead.astype(int)]
-    level = X_future @ fit["b"] if len(fit["b"]) else 0.0
-    return level + u
-
-
-def standardise(train_X: np.ndarray, X: np.ndarray) -> np.ndarray:
-    mu = train_X.mean(axis=0)
-    sd = train_X.std(axis=0)
-    sd[sd == 0] = 1.0
-    return (X - mu) / sd
-
-
-def _split_frames(pdf: pd.DataFrame, covariates: list[str]):
-    pdf = pdf.sort_values("ts")
-    train = pdf[pdf["split"] == "train"]
-    return pdf, train
-
-
-def forecast_group(pdf: pd.DataFrame, covariates: list[str], p: int = 1, q: int = 1, min_train: int = 200) -> pd.DataFrame:
-    """One area: fit on its train rows and forecast every test row; status per row."""
-    pdf, train = _split_frames(pdf, covariates)
-    test = pdf[pdf["split"] == "test"]
-    area = pdf["area"].iloc[0]
-    out = pd.DataFrame({"area": area, "ts": test["ts"].values, "prediction": np.nan, "status": "short"})
-    if len(test) == 0:
-        return out
-    train = train[train["label"].notna()]
-    if len(train) < min_train:
+
+@dataclass(frozen=True)
+class Order:
+    """``(p, d, q)`` and a seasonal part ``(P, D, Q, s)``; ``s`` is zero without one."""
+
+    p: int = 1
+    d: int = 1
+    q: int = 1
+    P: int = 0
+    D: int = 0
+    Q: int = 0
+    s: int = 0
+
+    def __post_init__(self):
+        if (self.P or self.D or self.Q) and self.s <= max(self.p, self.q, 1):
+            raise ValueError("a season must be longer than the lags inside it")
+
+    def difference(self) -> np.ndarray:
+        """Coefficients of ``(1 - B)^d (1 - B^s)^D``."""
+        out = np.ones(1)
+        for lag in [1] * self.d + [self.s] * self.D:
+            out = np.convolve(out, np.r_[1.0, np.zeros(lag - 1), -1.0])
         return out
-    Xtr_raw = train[covariates].to_numpy(float)
-    Xtr = standardise(Xtr_raw, Xtr_raw)
-    fit = fit_arimax(train["label"].to_numpy(float), Xtr, p, q)
-    if fit["status"] != "ok":
-        out["status"] = fit["status"]
+
+    def lags(self, short: int, seasonal: int) -> list[int]:
+        """Lags of a product of two polynomials of these degrees."""
+        return [i + self.s * j for j in range(seasonal + 1) for i in range(short + 1) if i + j]
+
+    def long_ar(self) -> int:
+        return LONG_AR + self.s * max(self.P, self.Q)
+
+    def reach(self) -> int:
+        """Lags whose products a fit needs."""
+        return max([*self.lags(self.p, self.P), self.long_ar() + max(self.lags(self.q, self.Q), default=0)])
+
+
+def hour(ts: str = "ts") -> Column:
+    return F.floor(F.unix_timestamp(ts) / 3600)
+
+
+def products(rows: DataFrame, difference: np.ndarray, lags: int) -> DataFrame:
+    """Per area and block, ``n`` and the summed products of ``v``, differenced, with itself at every lag up to ``lags``.
+
+    ``rows`` has ``area, hour, v``, an array without NULL.
+    """
+    before = len(difference) - 1 + lags
+    hours = max(BLOCK_HOURS, before)
+    block = F.floor(F.col("hour") / hours)
+    blocks = F.when(F.col("hour") % hours >= hours - before, F.array(block, block + 1)).otherwise(F.array(block))
+
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        v = np.full((hours + before, len(part["v"].iloc[0])), np.nan)
+        v[part["hour"].to_numpy() - (int(part["block"].iloc[0]) * hours - before)] = np.stack(part["v"])
+        length = hours + lags
+        apart = sum(c * v[len(difference) - 1 - i :][:length] for i, c in enumerate(difference))
+        z = np.hstack([apart[lags - i :][:hours] for i in range(lags + 1)])
+        z = z[np.isfinite(z).all(axis=1)]
+        return pd.DataFrame({"area": [part["area"].iloc[0]], "n": [len(z)], "total": [(z.T @ z).ravel()]})
+
+    return (rows.withColumn("block", F.explode(blocks)).groupBy("area", "block")
+            .applyInPandas(add_up, "area string, n long, total array<double>"))
+
+
+def summed(parts: pd.DataFrame) -> tuple[np.ndarray, int]:
+    total = np.sum(np.stack(parts["total"]), axis=0)
+    width = round(len(total) ** 0.5)
+    return total.reshape(width, width), int(parts["n"].sum())
+
+
+def solved(total: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Least squares from summed products; directions without variance get no weight."""
+    return np.linalg.lstsq(total, target, rcond=1e-10)[0]
+
+
+def arma(total: np.ndarray, n: int, order: Order) -> dict | None:
+    """ARMA coefficients of ``w`` by lag, from its summed products; None without a solution."""
+    unit = np.eye(len(total))
+    m = order.long_ar()
+    long = solved(total[1 : m + 1, 1 : m + 1], total[1 : m + 1, 0])
+    shock = lambda lag: unit[lag] - long @ unit[lag + 1 : lag + m + 1]
+    at_ar, at_ma = order.lags(order.p, order.P), order.lags(order.q, order.Q)
+    z = np.array([unit[i] for i in at_ar] + [shock(i) for i in at_ma]).reshape(-1, len(total))
+    c = solved(z @ total @ z.T, z @ total[:, 0])
+    sigma2 = float(total[0, 0] - c @ (z @ total[:, 0])) / n if n > len(c) else 0.0
+    if not (np.isfinite(sigma2) and sigma2 > 1e-12 * total[0, 0] / max(n, 1)):
+        return None
+    found = dict(zip([("ar", i) for i in at_ar] + [("ma", i) for i in at_ma], c))
+
+    def polynomial(kind: str, short: int, seasonal: int, sign: float) -> np.ndarray:
+        one = np.r_[1.0, [sign * found[kind, i] for i in range(1, short + 1)]]
+        other = np.zeros(order.s * seasonal + 1)
+        other[0] = 1.0
+        for j in range(1, seasonal + 1):
+            other[order.s * j] = sign * found[kind, order.s * j]
+        return np.convolve(stable(one), stable(other)) if kind == "ar" else np.convolve(one, other)
+
+    return {"ar": polynomial("ar", order.p, order.P, -1.0), "ma": polynomial("ma", order.q, order.Q, 1.0), "sigma2": sigma2, "long": long}
+
+
+def stable(polynomial: np.ndarray) -> np.ndarray:
+    """The same polynomial, drawn in where its recursion would grow without bound."""
+    radius = np.abs(np.roots(polynomial)).max(initial=0.0)
+    return polynomial * min(1.0, 0.999 / max(radius, 1e-9)) ** np.arange(len(polynomial))
+
+
+def scale(train: DataFrame, covariates: list[str]) -> DataFrame:
+    """Per area, the number of training rows, and mean and spread of the covariates."""
+    listed = lambda f: F.array(*[f(c) for c in covariates]).cast("array<double>")
+    return train.groupBy("area").agg(F.count(F.lit(1)).alias("n_train"), listed(F.avg).alias("mean"), listed(F.stddev_pop).alias("spread"))
+
+
+def standardised(rows: DataFrame, scales: DataFrame, covariates: list[str]) -> DataFrame:
+    """Add ``hour`` and the array ``x``; a covariate that never changes is zero."""
+    raw = F.array(*covariates).cast("array<double>")
+    one = lambda at: F.when(F.get("spread", at) > 1e-9 * F.greatest(F.abs(F.get("mean", at)), F.lit(1e-9)),
+                            (F.get(raw, at) - F.get("mean", at)) / F.get("spread", at)).otherwise(0.0)
+    x = F.transform(F.sequence(F.lit(0), F.lit(len(covariates) - 1)), one) if covariates else raw
+    return rows.join(scales, "area").withColumn("hour", hour()).withColumn("x", x)
+
+
+def without_regression(train: DataFrame, difference: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Per area the regression coefficients ``b``, and the errors ``u`` of the training rows."""
+    moments = products(train.select("area", "hour", F.concat("x", F.array("y")).alias("v")), difference, 0)
+
+    def regression(parts: pd.DataFrame) -> pd.DataFrame:
+        total, _ = summed(parts)
+        return pd.DataFrame({"area": [parts["area"].iloc[0]], "b": [solved(total[:-1, :-1], total[:-1, -1])]})
+
+    coefficients = moments.groupBy("area").applyInPandas(regression, "area string, b array<double>")
+    return coefficients, train.join(coefficients, "area").select("area", "hour", (F.col("y") - dot("x", "b")).alias("u"))
+
+
+def dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def fit(rows: DataFrame, covariates: list[str], order: Order = Order(), keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
+    """One model for each area of ``area, ts, split, label`` and the covariates; see ``MODEL`` for the columns.
+
+    ``status`` is ``ok``, ``short`` for areas with few training rows, or ``singular`` without a solution.
+    ``mean`` and ``spread`` of the covariates are columns too.  ``keep`` may store what several passes read.
+    """
+    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
+    scales = keep(scale(train, covariates), "arimax-scales")
+    enough = scales.where(F.col("n_train") >= LEAST_ROWS)
+    ready = keep(standardised(train, enough, covariates).select("area", "hour", F.col("label").alias("y"), "x"), "arimax-rows")
+    difference = order.difference()
+    coefficients, errors = without_regression(ready, difference)
+    coefficients, errors = keep(coefficients, "arimax-regression"), keep(errors, "arimax-errors")
+    moments = products(errors.select("area", "hour", F.array("u").alias("v")), difference, order.reach())
+    # the last hours of each area, enough for the longest recursion
+    span = order.reach() + len(difference)
+    ends = errors.groupBy("area").agg(F.max("hour").alias("last_hour"))
+    tails = errors.join(ends, "area").where(F.col("hour") > F.col("last_hour") - span).join(coefficients, "area")
+
+    def model(key: tuple, parts: pd.DataFrame, tail: pd.DataFrame) -> pd.DataFrame:
+        total, n = summed(parts)
+        found = arma(total, n, order) if n else None
+        if found is None:
+            return pd.DataFrame({"area": [key[0]], "status": ["singular"], "n": [n]}).reindex(columns=[c.split()[0] for c in MODEL.split(", ")])
+        last = int(tail["last_hour"].iloc[0])
+        levels = np.full(span, np.nan)
+        levels[span - 1 - (last - tail["hour"].to_numpy())] = tail["u"]
+        w = np.convolve(levels, difference, "valid")
+        long, need = found["long"], len(found["ma"]) - 1
+        shocks = [w[i] - long @ w[i - len(long) : i][::-1] if i >= len(long) else 0.0 for i in range(len(w) - need, len(w))]
+        full = np.convolve(found["ar"], difference)
+        return pd.DataFrame({"area": [key[0]], "status": ["ok"], "n": [n], "b": [tail["b"].iloc[0]], "ar": [full], "ma": [found["ma"]],
+                             "sigma2": [found["sigma2"]], "levels": [pd.Series(levels).ffill().bfill().to_numpy()[-max(1, len(full) - 1) :]],
+                             "shocks": [np.nan_to_num(np.array(shocks, dtype=float))], "last_hour": [last]})
+
+    models = moments.groupBy("area").cogroup(tails.groupBy("area")).applyInPandas(model, MODEL)
+    return scales.join(models, "area", "left").withColumn(
+        "status", F.when(F.col("n_train") < LEAST_ROWS, "short").otherwise(F.coalesce("status", F.lit("singular"))))
+
+
+def path(ar: np.ndarray, ma: np.ndarray, levels: np.ndarray, shocks: np.ndarray, steps: int) -> np.ndarray:
+    """Expected errors 0, 1, ... ``steps`` hours past the last one; ``ar`` includes the differences."""
+    u, e = list(levels), np.r_[shocks, np.zeros(steps)]
+    for t in range(steps):
+        level = -sum(c * u[-k] for k, c in enumerate(ar[1:], 1) if c)
+        u.append(level + sum(c * e[len(shocks) + t - k] for k, c in enumerate(ma[1:], 1) if len(shocks) + t - k < len(shocks)))
+    return np.array(u[len(levels) - 1 :])
+
+
+def forecast(models: DataFrame, rows: DataFrame, covariates: list[str]) -> DataFrame:
+    """``area, ts, prediction, status`` of rows with ``area, ts`` and the covariates, however far past the training."""
+    known = standardised(rows.select("area", "ts", *covariates), models, covariates)
+    known = known.withColumn("regression", dot("x", "b")).withColumn("block", F.floor(F.col("hour") / BLOCK_HOURS))
+    state = ["ar", "ma", "levels", "shocks"]
+    known = known.select("area", "ts", "block", "status", "regression", F.greatest(F.col("hour") - F.col("last_hour"), F.lit(0)).alias("ahead"), *state)
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        out = part[["area", "ts", "status"]].assign(prediction=np.nan)
+        if part["status"].iloc[0] == "ok":
+            ahead = part["ahead"].to_numpy(dtype=int)
+            errors = path(*[part[c].iloc[0] for c in state], int(ahead.max()))
+            out["prediction"] = part["regression"].to_numpy() + errors[ahead]
         return out
-    Xte = standardise(Xtr_raw, test[covariates].to_numpy(float))
-    last = pd.Timestamp(train["ts"].iloc[-1])
-    hours = ((pd.to_datetime(test["ts"]) - last) / pd.Timedelta(hours=1)).to_numpy().round().astype(int)
-    pred = forecast(fit, Xte, np.maximum(hours, 0))
-    out["prediction"] = np.where(np.isfinite(pred), pred, np.nan)
-    out["status"] = "ok"
-    return out
-
-
-def order_search_group(pdf: pd.DataFrame, covariates: list[str], max_rows: int | None = None, max_p: int = 3,
-                       max_q: int = 3, min_train: int = 200) -> pd.DataFrame:
-    """One area: AIC of every (p, 1, q) on a common sample of the training rows (the latest ``max_rows``, if given); best order."""
-    pdf = pdf.sort_values("ts")
-    train = pdf[(pdf["split"] == "train") & pdf["label"].notna()]
-    train = train if max_rows is None else train.tail(max_rows)
-    area = pdf["area"].iloc[0]
-    if len(train) < min_train:
-        return pd.DataFrame({"area": [area], "p": [None], "d": [1], "q": [None], "aic": [np.nan]})
-    Xraw = train[covariates].to_numpy(float)
-    X = standardise(Xraw, Xraw)
-    y = train["label"].to_numpy(float)
-    start = LONG_AR + max_q + max_p
-    best = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            fit = fit_arimax(y, X, p, q, start=start)
-            if fit["status"] != "ok":
-                continue
-            key = (fit["aic"], p, q)
-            if best is None or key < best:
-                best = key
-    if best is None:
-        return pd.DataFrame({"area": [area], "p": [None], "d": [1], "q": [None], "aic": [np.nan]})
-    return pd.DataFrame({"area": [area], "p": [best[1]], "d": [1], "q": [best[2]], "aic": [best[0]]})
-
-
-def forecaster(covariates: list[str], p: int = 1, q: int = 1):
-    """A per-area function for ``applyInPandas`` that fits and forecasts one area."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_group(pdf, covariates, p, q)
-    return run
-
-
-def order_searcher(covariates: list[str], max_rows: int | None = None):
-    """A per-area function for ``applyInPandas`` that ranks ARIMA orders by AIC."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return order_search_group(pdf, covariates, max_rows)
-    return run
+
+    scored = known.groupBy("area", "block").applyInPandas(run, "area string, ts timestamp, status string, prediction double")
+    scored = scored.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
+    untold = rows.select("area", "ts").join(models.select("area"), "area", "left_anti").select(
+        "area", "ts", F.lit(None).cast("double").alias("prediction"), F.lit("short").alias("status"))
+    return scored.select("area", "ts", "prediction", "status").unionByName(untold)
+
+
+def best_orders(rows: DataFrame, covariates: list[str], most: int = 3, keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
+    """Per area, the order ``(p, 1, q)`` up to ``most`` with the lowest AIC, all taken from the same sums; ties go to smaller p, then q."""
+    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
+    scales = keep(scale(train, covariates), "arimax-scales")
+    ready = keep(standardised(train, scales.where(F.col("n_train") >= LEAST_ROWS), covariates).select(
+        "area", "hour", F.col("label").alias("y"), "x"), "arimax-rows")
+    difference = Order().difference()
+    _, errors = without_regression(ready, difference)
+    moments = products(errors.select("area", "hour", F.array("u").alias("v")), difference, LONG_AR + most)
+
+    def rank(parts: pd.DataFrame) -> pd.DataFrame:
+        total, n = summed(parts)
+        fits = [(p, q, arma(total, n, Order(p, 1, q)) if n else None) for p in range(most + 1) for q in range(most + 1)]
+        scores = [(n * np.log(f["sigma2"]) + 2 * (p + q + len(covariates) + 1), p, q) for p, q, f in fits if f]
+        aic, p, q = min(scores, default=(None, None, None))
+        return pd.DataFrame({"area": [parts["area"].iloc[0]], "p": [p], "q": [q], "aic": [aic]})
+
+    found = moments.groupBy("area").applyInPandas(rank, "area string, p int, q int, aic double")
+    return scales.select("area").join(found, "area", "left").select("area", "p", F.lit(1).alias("d"), "q", "aic")

@@ -361,34 +361,43 @@ EXOG = ["load_forecast", "wind_onshore", "wind_offshore", "solar", "hour_sin", "
         "day_of_week_cos"]
 
 
-def _exog_rows(spark: SparkSession, tables_dir: str, covariates: list[str]) -> DataFrame:
-    t = training_rows(spark, tables_dir)
+def _exog_rows(spark: SparkSession, tables_dir: str, covariates: list[str], history: bool = False) -> DataFrame:
+    t = training_rows(spark, tables_dir, history=history)
     return t.select("area", "ts", "split", "label", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in covariates])
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    return workspace.materialize(df, workspace.new_dir(df.sparkSession, name))
+
+
 def arimax_forecast(spark: SparkSession, tables_dir: str, covariates: list[str] | None = None, p: int = 1,
-                    q: int = 1) -> DataFrame:
+                    q: int = 1, history: bool = False) -> DataFrame:
     """Per area, regression on standardised covariates with ARIMA(p,1,q) errors, forecasting the test rows."""
     cov = list(covariates or EXOG)
-    rows = _exog_rows(spark, tables_dir, cov)
-    return arimax_on(rows, cov, p, q)
+    return arimax_on(_exog_rows(spark, tables_dir, cov, history), cov, arimax.Order(p, 1, q))
 
 
-def arima_order_search(spark: SparkSession, tables_dir: str, covariates: list[str] | None = None,
-                       max_rows: int | None = None) -> DataFrame:
-    """Per area, the ARIMA(p,1,q) order with the lowest AIC for p, q in 0..3 (ties: smaller p, then q)."""
+def seasonal_arimax_forecast(spark: SparkSession, tables_dir: str, order: tuple[int, int, int] = (1, 1, 1),
+                             season: tuple[int, int, int, int] = (1, 0, 0, 24), covariates: list[str] | None = None) -> DataFrame:
+    """Like ``arimax_forecast`` on the whole history, with a multiplicative seasonal part, by default a daily one."""
     cov = list(covariates or EXOG)
-    rows = _exog_rows(spark, tables_dir, cov)
-    schema = "area string, p int, d int, q int, aic double"
-    fn = arimax.order_searcher(cov, max_rows)
-    return rows.groupBy("area").applyInPandas(fn, schema)
+    return arimax_on(_exog_rows(spark, tables_dir, cov, history=True), cov, arimax.Order(*order, *season))
 
 
-def arimax_on(rows: DataFrame, covariates: list[str], p: int = 1, q: int = 1) -> DataFrame:
-    """ARIMAX forecasts on any rows with ``area, ts, split, label`` and the covariates."""
-    schema = "area string, ts timestamp, prediction double, status string"
-    fn = arimax.forecaster(covariates, p, q)
-    return rows.groupBy("area").applyInPandas(fn, schema)
+def arima_order_search(spark: SparkSession, tables_dir: str, covariates: list[str] | None = None) -> DataFrame:
+    """Per area, the ARIMA(p,1,q) order with the lowest AIC for p, q in 0..3 (ties: smaller p, then q), on the whole history."""
+    cov = list(covariates or EXOG)
+    return arimax.best_orders(_exog_rows(spark, tables_dir, cov, history=True), cov, keep=_stored)
+
+
+def arimax_on(rows: DataFrame, covariates: list[str], order: arimax.Order = arimax.Order(), path: str | None = None) -> DataFrame:
+    """ARIMAX forecasts of the test rows among any rows with ``area, ts, split, label`` and the covariates.
+
+    The models are saved as a table, at ``path`` if given, which ``arimax.forecast`` can use again later.
+    """
+    path = path or workspace.new_dir(rows.sparkSession, "arimax-models")
+    models = workspace.materialize(arimax.fit(rows, covariates, order, _stored), path)
+    return arimax.forecast(models, rows.where(F.col("split") == "test"), covariates)
 
 
 def with_splits(df: DataFrame, spark: SparkSession, tables_dir: str, train_end: str, val_end: str) -> DataFrame:
