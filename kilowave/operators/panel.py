@@ -90,7 +90,11 @@ def build_panel(obs: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
     The pivot is a conditional aggregate over the hourly table, which is far
     smaller than the raw store, so there is no six-way join.
     """
-    hourly = hourly_by_series(obs.where(F.col("series").isin(list(series))), "mean")
+    return align(hourly_by_series(obs.where(F.col("series").isin(list(series))), "mean"), series)
+
+
+def align(hourly: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
+    """The panel of hourly values ``area, series, ts, value``; see ``build_panel``."""
     spans = hourly.groupBy("area", "series").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     grid = hour_grid(merge_spans(spans, ["area"]), ["area"])
     wide = hourly.groupBy("area", "ts").agg(

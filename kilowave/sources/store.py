@@ -1,14 +1,13 @@
-"""The observation store: a versioned, partitioned Parquet table with upserts.
+"""The observation store: a versioned Parquet table with upserts that rewrite only touched months.
 
 Layout::
 
-    <store>/v000001/area=<a>/series=<s>/part-*.parquet
-    <store>/v000002/...
+    <store>/v000002.json                                      manifest of a version: the folder of every month
+    <store>/months/month=2024-01/written=<version>/part-*     rows sorted by area, series and ts
 
-Plain Parquet has no atomic merge, so every upsert writes a complete new
-version folder; Spark's job commit writes ``_SUCCESS`` last, and readers take
-the highest version that has it.  A failed or interrupted write therefore
-never shows up, and the previous version stays readable.
+A version is its manifest.  An upsert writes new folders for the months that its rows touch, then the
+manifest, which names them beside the untouched folders of the version before.  The manifest appears in one
+step, so a failed write never shows up, and earlier versions stay readable; ``unused`` lists what can go.
 
 Merging resolves the last write per (area, series, ts) by
 (fetched_at, batch_id, line_no), so applying the same batch twice gives the
@@ -17,7 +16,10 @@ same version contents (a replay is a no-op).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -50,54 +52,78 @@ _MEMO: dict[tuple, str] = {}
 
 
 def versions(spark: SparkSession, store: str) -> list[str]:
-    """Committed version folders of a store, oldest first."""
-    return [v for v in workspace.list_dirs(spark, store) if v.startswith("v") and
-            workspace.path_exists(spark, f"{store}/{v}/_SUCCESS")]
+    """Committed versions of a store, oldest first."""
+    return [f.removesuffix(".json") for f in workspace.list_files(spark, store) if f.startswith("v") and f.endswith(".json")]
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of the store (filters on area/series prune folders)."""
+def manifest(spark: SparkSession, store: str, version: str | None = None) -> dict[str, str]:
+    """The folder of every month in a version, the latest by default."""
     done = versions(spark, store)
-    if not done:
+    return json.loads(workspace.read_text(spark, f"{store}/{version or done[-1]}.json")) if done else {}
+
+
+def read_months(spark: SparkSession, store: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], OBSERVATIONS).select(*OBS_COLUMNS)
-    return spark.read.schema(OBSERVATIONS).parquet(f"{store}/{done[-1]}").select(*OBS_COLUMNS)
+    paths = [f"{store}/months/month={month}/written={written}" for month, written in sorted(folders.items())]
+    return spark.read.schema(OBSERVATIONS).parquet(*paths).select(*OBS_COLUMNS)
 
 
-def write_version(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
-    """Commit ``rows`` (already one per key) as the next version and return it.
+def read_store(spark: SparkSession, store: str, version: str | None = None, months: set[str] | None = None) -> DataFrame:
+    """A committed version of the store, the latest by default; of some ``months`` only, if given."""
+    folders = manifest(spark, store, version)
+    return read_months(spark, store, {m: f for m, f in folders.items() if months is None or m in months})
 
-    Rows are clustered by (area, series) and sorted by ts inside each file, so
-    one folder per series holds few files and range scans skip row groups.
-    A single (area, series) is bounded by its number of distinct instants.
-    """
+
+def month(ts: str = "ts") -> Column:
+    """The month (UTC) that holds a row; rows without an instant have one of their own."""
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
+
+
+def write_version(spark: SparkSession, store: str, rows: DataFrame, untouched: dict[str, str]) -> DataFrame:
+    """Commit ``rows`` (one per key, whole months) beside the ``untouched`` months as the next version and return it."""
     done = versions(spark, store)
-    nxt = int(done[-1][1:]) + 1 if done else 1
-    path = f"{store}/v{nxt:06d}"
+    version = f"v{int(done[-1][1:]) + 1 if done else 1:06d}"
+    written = f"{version}-{uuid.uuid4().hex[:8]}"  # a write that failed leaves a folder that no manifest names
     (
-        rows.select(*OBS_COLUMNS)
-        .repartition("area", "series")
-        .sortWithinPartitions("area", "series", "ts")
-        .write.mode("overwrite")
-        .partitionBy("area", "series")
-        .parquet(path)
+        rows.select(*OBS_COLUMNS, month().alias("month"), F.lit(written).alias("written"))
+        .repartitionByRange("month", "area", "series", "ts")
+        .sortWithinPartitions("month", "area", "series", "ts")
+        .write.mode("append")
+        .partitionBy("month", "written")
+        .parquet(f"{store}/months")
     )
-    return spark.read.schema(OBSERVATIONS).parquet(path).select(*OBS_COLUMNS)
+    new = [m.removeprefix("month=") for m in workspace.list_dirs(spark, f"{store}/months")
+           if workspace.path_exists(spark, f"{store}/months/{m}/written={written}")]
+    folders = untouched | {m: written for m in new}
+    workspace.write_text(spark, f"{store}/{version}.json", json.dumps(folders))
+    return read_months(spark, store, folders)
 
 
 def upsert(spark: SparkSession, store: str, new_rows: DataFrame, whole_batches: bool = False) -> DataFrame:
     """Merge candidate rows into the store as a new version; last write wins.
 
     New keys are inserted; an existing key takes the new row when it was
-    written later, even if its value is NULL.  An empty batch leaves the
-    contents unchanged (a version is still committed, equal to the last one).
+    written later, even if its value is NULL.  Only months with new rows are read and written.  An empty
+    batch leaves the contents unchanged (a version is still committed, equal to the last one).
     With ``whole_batches``, ``new_rows`` come from all lines of their fetches so far
     and replace what earlier, partial deliveries of the same fetch had left.
     """
-    current = read_store(spark, store)
+    known = manifest(spark, store)
+    touched = {r["month"] for r in new_rows.select(month().alias("month")).distinct().collect()} if known else set()
+    current = read_months(spark, store, {m: f for m, f in known.items() if m in touched})
     if whole_batches:
         current = current.join(new_rows.select("area", "series", "ts", "batch_id"), ["area", "series", "ts", "batch_id"], "left_anti")
     merged = feeds.resolve_latest(current.unionByName(new_rows.select(*OBS_COLUMNS)))
-    return write_version(spark, store, merged)
+    return write_version(spark, store, merged, {m: f for m, f in known.items() if m not in touched})
+
+
+def unused(spark: SparkSession, store: str, keep: int = 2) -> list[str]:
+    """What can be deleted once nobody reads versions before the latest ``keep``: their manifests, and month folders that only they use."""
+    done = versions(spark, store)
+    items = lambda some: {item for v in some for item in manifest(spark, store, v).items()}
+    old = done[:-keep]
+    return [f"{store}/{v}.json" for v in old] + [f"{store}/months/month={m}/written={w}" for m, w in sorted(items(old) - items(done[-keep:]))]
 
 
 def load_lines(spark: SparkSession, store: str, feed_points: DataFrame, feed_batches: DataFrame,

@@ -75,6 +75,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()) if fs.exists(jpath) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest) atomically: temp file, then rename."""
     fs, jpath = _fs(spark, path)
