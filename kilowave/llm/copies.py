@@ -65,10 +65,11 @@ def copy_groups(docs: DataFrame, identify: Callable[[Column], Column] = identifi
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, columns unchanged."""
-    groups = copy_groups(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept_sha"))
-    named = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return named.join(groups, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    # one key for the join and for repeated rows, so that texts move once
+    key = lambda sha: F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), sha)
+    kept = copy_groups(docs).where("kept").select(key(F.col("text_sha256")).alias("_kept"))
+    named = docs.withColumn("_key", key(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    return named.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

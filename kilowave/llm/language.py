@@ -12,7 +12,6 @@ columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -39,7 +38,6 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BITS = 12
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters all read as a space.
 PLAIN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -119,7 +117,7 @@ def predict(docs: DataFrame, languages: list[str], machines: dict[tuple[str, str
     def tell(batches):
         for pdf in batches:
             lang, score = np.full(len(pdf), "und", dtype=object), np.zeros(len(pdf))
-            readable = np.flatnonzero([isinstance(t, str) and bool(LETTER.search(t)) for t in pdf["text"]]) if languages else []
+            readable = np.flatnonzero([isinstance(t, str) and any(map(str.isalpha, t)) for t in pdf["text"]]) if languages else []
             for at in range(0, len(readable), 256):
                 rows = readable[at : at + 256]
                 margin = np.stack([profile(t) for t in pdf["text"].iloc[rows]]) @ weights[:-1] + weights[-1]
