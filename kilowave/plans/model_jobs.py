@@ -153,15 +153,21 @@ def _bundle_or_persistence(spark: SparkSession, bundle_path: str | None, kind: s
 
 
 def forecasts_of(spark: SparkSession, bundle: dict, feature_rows: DataFrame) -> DataFrame:
-    """One forecast per feature row, stamped at origin plus the bundle's horizon."""
+    """One forecast per feature row, stamped at origin plus the bundle's horizon.
+
+    Daily persistence has no forecast (NULL) for an origin without a price.
+    """
     names = feat.WIDE_SPEC.feature_names() if bundle["kind"] == "gbt" else feat.DEFAULT_SPEC.feature_names()
     names = [c for c in names if c in feature_rows.columns]
     rows = impute(feature_rows, names)
     scored = score(spark, bundle, rows)
     h = int(bundle.get("horizon_h", 24))
+    forecast = F.col("prediction")
+    if bundle["kind"] == "persistence_24h":  # its feature is 0 where the price is missing
+        forecast = F.when(F.col("price").isNotNull(), forecast)
     return scored.select("area", F.lit(bundle["name"]).alias("model"), F.col("ts").alias("origin_ts"),
                          (F.col("ts") + F.make_dt_interval(hours=F.lit(h))).alias("target_ts"),
-                         F.col("prediction").alias("price_forecast"))
+                         forecast.alias("price_forecast"))
 
 
 def predict_future(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,

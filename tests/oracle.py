@@ -10,11 +10,16 @@ import pandas as pd
 TABLES = ("feed_points", "feed_batches", "areas", "holidays", "model_bundles", "tuning_trials")
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, batches: str = "true") -> pd.DataFrame:
+    """Result of ``sql``; with a condition ``batches`` it sees only the fetches that meet it, and their lines."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    if batches != "true":
+        con.execute(f"CREATE OR REPLACE VIEW feed_batches AS SELECT * FROM read_parquet('{tables_dir}/feed_batches.parquet') WHERE {batches}")
+        con.execute(f"CREATE OR REPLACE VIEW feed_points AS SELECT * FROM read_parquet('{tables_dir}/feed_points.parquet') "
+                    "WHERE batch_id IN (SELECT batch_id FROM feed_batches)")
     return con.execute(sql).df()
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from kilowave.operators import scaling
 from kilowave.plans import features as feat
 from kilowave.plans import jobs, panel_jobs
 from kilowave.sources import tables
@@ -140,17 +142,20 @@ def test_null_profile_counts_missing_and_zero_values(spark, case):
 
 def test_basic_features_are_scaled_with_train_medians(spark, case):
     folder, expected = case
-    got = in_pandas(panel_jobs.basic_feature_set(spark, folder))
-    split = in_pandas(jobs.clean_panel(spark, folder))["split"]
-    names = [c for c in got.columns if c not in ("area", "ts")]
-    scaled = expected[["area", "ts", *names]].copy().astype({c: float for c in names})
-    for area, rows in scaled.groupby("area"):
-        train = rows.loc[split[rows.index] == "train", names]
-        spread = (train.quantile(0.75) - train.quantile(0.25)).replace(0, 1)
-        scaled.loc[rows.index, names] = (rows[names] - train.median()) / spread
-    known = [a for a, rows in scaled.groupby("area") if (split[rows.index] == "train").any()]
-    keep = scaled["area"].isin(known)
-    assert_values(got[keep], scaled[keep], names)
+    middle = expected["ts"].median()
+    clean = jobs.clean_panel(spark, folder).withColumn("split", F.when(F.col("ts") <= F.lit(middle), "train").otherwise("test"))
+    rows, names = feat.basic_feature_set(clean, jobs.areas(spark, folder), jobs.holidays(spark, folder))
+    got = in_pandas(scaling.transform(rows, scaling.fit_scaler(rows, names, "robust"), names))
+    scaled, known = expected[["area", "ts"]].copy(), []
+    for area, own in expected.groupby("area"):
+        train = own.loc[own["ts"] <= middle, names].astype(float)
+        if len(train):
+            known.append(area)
+            spread = (train.quantile(0.75) - train.quantile(0.25)).replace(0, 1)
+            scaled.loc[own.index, names] = (own[names] - train.median()) / spread
+    assert known
+    assert_values(got[got["area"].isin(known)], scaled[scaled["area"].isin(known)], names)
+    assert panel_jobs.basic_feature_set(spark, folder).count() == len(expected)
 
 
 def test_rolling_outliers_lie_far_from_the_last_day(spark, case):
