@@ -4,8 +4,11 @@ A text is a sequence of five-word shingles, each labelled with how often it has
 sketch keeps the few shingles with the least hash values, in text order, so that two texts share it
 only if they share these shingles in the same order: that follows edits, not just vocabulary.  Texts
 that share any of their sketches are candidates, and an alignment of their shingle sequences
-decides: the aligned share of all their shingles must be at least ``SIMILARITY``.  The band of the
-alignment is as wide as that share allows shingles to shift, so it loses no match.
+decides: the shingles aligned must be at least ``SIMILARITY`` of the mean number in both.  The band of
+the alignment is as wide as that share allows shingles to shift, so it loses no match.  A changed word
+breaks five shingles, so a copy may have about one word in 25 changed.
+
+Texts move between tasks as two bytes of checksum for each word, not as characters.
 
 Texts with the same words are merged first.  Inside a group with the same sketch, texts are compared
 with a few hubs, not with each other, since a chain of links is enough for a group.  Those that
@@ -33,8 +36,10 @@ from kilowave.llm import links, tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Sketches per text, and shingles in each: two texts at the least similarity share one of them with probability 0.9985 or more, long ones 0.9998.
-SKETCHES, KEPT = 16, 4
+#: Sketches per text, and shingles in each: two texts at the least similarity share one of them with probability 0.996.
+SKETCHES, KEPT = 16, 3
+#: Up to this many shingles, every choice of them is a sketch too.
+SHORT = 6
 #: Texts on each side of one comparison between parts of a bucket.
 BLOCK_TEXTS = 2_000
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -45,16 +50,21 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(PLAIN).split()
 
 
+def codes(words: list[bytes]) -> np.ndarray:
+    """Two bytes for each word; different words have the same ones once in 65,536 cases."""
+    return np.fromiter(map(crc32, words), dtype=np.uint32, count=len(words)).astype("<u2")
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(words: list[bytes]) -> np.ndarray:
-    """Hashes of the shingles in text order, made distinct by their number of earlier occurrences."""
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    w = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+def shingles(coded: np.ndarray | bytes) -> np.ndarray:
+    """Hashes of the shingles of coded words in text order, made distinct by their number of earlier occurrences."""
+    w = np.frombuffer(coded, dtype="<u2").astype(np.uint64)
+    if not len(w):
+        return w
     n = max(1, len(w) - SHINGLE + 1)
     h = np.zeros(n, dtype=np.uint64)
     for i in range(min(SHINGLE, len(w))):
@@ -80,24 +90,25 @@ def hashed(h: np.ndarray, kept: np.ndarray) -> list[int]:
 def sketches(h: np.ndarray) -> list[int]:
     """One hash per sketch of the shingles it keeps, in text order.
 
-    Texts with at most one shingle more than a sketch keeps add every choice of shingles, since
-    their sketches have too few to choose from to find a copy that is one word longer.
+    Short texts add every choice of shingles, also of one less than a sketch keeps if they have no
+    more than that, since their sketches have too few to choose from to find every copy.
     """
     out = []
     for block in np.split(MULTIPLIERS, SKETCHES) if len(h) > 20_000 else [MULTIPLIERS]:
         ranked = mixed(h[None, :] * block[:, None])
         kept = np.sort(np.argpartition(ranked, KEPT - 1, axis=1)[:, :KEPT] if len(h) > KEPT else np.tile(np.arange(len(h)), (len(block), 1)), axis=1)
         out += hashed(h, kept)
-    if KEPT <= len(h) <= KEPT + 1:
-        out += hashed(h, np.array(list(combinations(range(len(h)), KEPT))))
+    for kept in range(KEPT - 1, KEPT + 1):
+        if kept <= len(h) <= (SHORT if kept == KEPT else KEPT):
+            out += hashed(h, np.array(list(combinations(range(len(h)), kept))))
     return out
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles over all shingles of both texts; 0 where it is certainly below ``least``."""
-    if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
+    """Aligned shingles over the mean number in both texts; 0 where it is certainly below ``least``."""
+    if not len(a) or 2 * min(len(a), len(b)) < least * (len(a) + len(b)):
         return 0.0
-    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1e-6  # a shift of exactly the band counts, however it is rounded
+    band = (len(a) + len(b)) * (1 - least) + 1e-6  # a shift of exactly the band counts, however it is rounded
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     close = np.abs(at_a - at_b) <= band
     order = np.argsort(at_a[close])
@@ -110,37 +121,38 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
             i = bisect_left(ends, x)
             ends[i : i + 1] = [x]
         n = len(ends)
-    return n / (len(a) + len(b) - n)
+    return 2 * n / (len(a) + len(b))
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, same_words, length, sketch`` (a list) of every row with an id."""
+    """``doc_id, coded, same_words, length, sketch`` (a list) of every row with an id."""
     def rows(batches):
         for pdf in batches:
             out = []
             for text in pdf["text"]:
                 words = words_of(text)
-                h = shingles(words)
-                out.append((blake2b(b" ".join(words), digest_size=16).digest(), len(h), sketches(h) if len(h) else []))
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], **dict(zip(("same_words", "length", "sketch"), map(list, zip(*out)) if out else ([], [], [])))})
+                coded = codes(words).tobytes()
+                h = shingles(coded)
+                out.append((coded, blake2b(b" ".join(words), digest_size=16).digest(), len(h), sketches(h) if len(h) else []))
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], **dict(zip(("coded", "same_words", "length", "sketch"), map(list, zip(*out)) if out else ([], [], [], [])))})
 
     return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-            .mapInPandas(rows, "doc_id long, same_words binary, length int, sketch array<long>"))
+            .mapInPandas(rows, "doc_id long, coded binary, same_words binary, length int, sketch array<long>"))
 
 
 def matches(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The rows ``a, b`` of ``pairs`` whose texts align."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("coded").alias(f"coded_{side}")), side)
 
     def aligned(batches):
         known: dict[int, np.ndarray] = {}
         for pdf in batches:
             good = []
-            for a, b, text_a, text_b in pdf[["a", "b", "text_a", "text_b"]].itertuples(index=False):
+            for a, b, coded_a, coded_b in pdf[["a", "b", "coded_a", "coded_b"]].itertuples(index=False):
                 if b not in known:  # hubs come again and again
-                    known = {b: shingles(words_of(text_b))} if len(known) > 50 else known | {b: shingles(words_of(text_b))}
-                good.append(aligned_share(shingles(words_of(text_a)), known[b], least) >= least)
+                    known = {b: shingles(coded_b)} if len(known) > 50 else known | {b: shingles(coded_b)}
+                good.append(aligned_share(shingles(coded_a), known[b], least) >= least)
             yield pdf.loc[good, ["a", "b"]]
 
     return pairs.mapInPandas(aligned, "a long, b long")
@@ -160,27 +172,27 @@ def links_between_parts(split: DataFrame, texts: DataFrame, least: float) -> Dat
     stored = rows.withColumn("column", own).withColumn("row", every)
 
     def compared(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        sequences = [shingles(words_of(t)) for t in stored["text"]]
+        sequences = [shingles(t) for t in stored["coded"]]
         length, part, ids = np.array([len(h) for h in sequences]), stored["part"].to_numpy(), stored["doc_id"].to_numpy()
         owner, every = np.repeat(np.arange(len(sequences)), length), np.concatenate([*sequences, np.zeros(0, dtype=np.uint64)])
         order = np.argsort(every, kind="stable")
         owner, every = owner[order], every[order]
         out = []
-        for doc_id, own_part, text in asked[["doc_id", "part", "text"]].itertuples(index=False):
-            h = shingles(words_of(text))
+        for doc_id, own_part, coded in asked[["doc_id", "part", "coded"]].itertuples(index=False):
+            h = shingles(coded)
             start, stop = np.searchsorted(every, h, "left"), np.searchsorted(every, h, "right")
             n = stop - start
             places = np.repeat(start - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
             common = np.bincount(owner[places], minlength=len(sequences))
             linked = {own_part}
-            for i in np.flatnonzero(common >= least * (len(h) + length - common)):
+            for i in np.flatnonzero(2 * common >= least * (len(h) + length)):
                 if part[i] not in linked and aligned_share(h, sequences[i], least) >= least:
                     linked.add(part[i])
                     out.append((max(doc_id, ids[i]), min(doc_id, ids[i])))
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     keys = ["nr", "mark", "row", "column"]
-    columns = [*keys, "doc_id", "part", "text"]
+    columns = [*keys, "doc_id", "part", "coded"]
     asked, stored = (side.select(columns).toDF(*columns).groupBy(keys) for side in (asked, stored))  # new columns for each side
     return asked.cogroup(stored).applyInPandas(compared, "a long, b long").distinct()
 
@@ -200,9 +212,9 @@ def near_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     hub = lambda order: F.max(F.struct(order.alias("order"), "doc_id", "length"))
     hubs = weighted.groupBy("nr", "mark").agg(F.array(hub(F.col("weight")), hub(F.xxhash64("doc_id"))).alias("hubs"))
     buckets = tables.store(crowded.join(hubs, ["nr", "mark"]), "buckets")
-    texts = tables.store(docs.select(F.col("doc_id").cast("long"), "text")
+    texts = tables.store(rows.select("doc_id", "coded")
                          .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    similar_length = lambda x, y: F.least(x, y) >= least * F.greatest(x, y)
+    similar_length = lambda x, y: 2 * F.least(x, y) >= least * (x + y)
     to_hubs = (buckets.select("doc_id", "length", F.explode("hubs").alias("hub"))
                .where((F.col("doc_id") != F.col("hub.doc_id")) & similar_length(F.col("length"), F.col("hub.length")))
                .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct())

@@ -81,12 +81,33 @@ def test_short_texts_find_every_copy_with_a_word_added(spark):
     assert all(r["group_id"] == r["doc_id"] // 2 * 2 and r["group_size"] == 2 for r in groups) and len(groups) == 600
 
 
+def test_groups_join_all_pairs_of_edited_texts(spark):
+    """Texts with one word in 100, 40, 25 or 15 changed; a pair is near if 80 % of its shingles agree in order."""
+    rng, texts = np.random.default_rng(8), []
+    for i in range(60):
+        base = words(int(rng.integers(6, 250)), 300 + i, 100_000)
+        texts.append(base)
+        for every in (100, 40, 25, 15):
+            texts.append([f"new{rng.integers(1 << 30)}" if rng.random() < 1 / every else w for w in base])
+    pieces = [[tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))] for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 2 * len(set(pieces[a]) & set(pieces[b])) >= 0.8 * (len(pieces[a]) + len(pieces[b])):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near.near_groups(frame).collect()}
+    assert all(group[got[i]] == group[i] for i in got)  # nothing joined that is not near
+    assert sum(got[i] == group[i] for i in got) >= 0.99 * len(texts) and len(set(group)) < 0.6 * len(texts)
+
+
 def test_leftover_texts_are_linked_through_any_text_of_the_bucket(spark):
     base = words(200, 5, 10_000)
     near_to = lambda *at: " ".join("other" + str(i) if i in at else w for i, w in enumerate(base))
-    texts = [" ".join(base), near_to(20, 60, 100), near_to(20, 60, 100, 140, 180), " ".join(words(200, 6))]
+    texts = [" ".join(base), near_to(*range(10, 70, 10)), near_to(*range(10, 110, 10)), " ".join(words(200, 6))]
     parts = [0, 0, 2, 3]
-    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    frame = near.sketched(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).select("doc_id", "coded")
     split = spark.createDataFrame([(0, 7, 4, i, p, 0) for i, p in enumerate(parts)], "nr int, mark long, n long, doc_id long, part long, main long")
     assert {tuple(r) for r in near.links_between_parts(split, frame, 0.8).collect()} == {(2, 1)}
 
