@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from builders import T0, hourly
+from kilowave import workspace
 from kilowave.operators import fill, panel, windows
 
 
@@ -119,3 +120,10 @@ def test_series_do_not_mix_across_areas(spark):
     out = both.select("area", "ts", windows.lag_features(both.columns, ["price"], [5], None)["price_lag_5"].alias("l"))
     only_a = a.select("area", "ts", windows.lag_features(a.columns, ["price"], [5], None)["price_lag_5"].alias("l"))
     assert sorted(out.where("area = 'A'").collect()) == sorted(only_a.collect())
+
+
+def test_each_folder_of_a_partitioned_table_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).select(F.concat(F.lit("A"), F.col("id") % 3).alias("area"), "id")
+    table = workspace.materialize(rows, str(tmp_path / "t"), ["area"])
+    assert len(table.inputFiles()) == 3
+    assert sorted((r["area"], r["id"]) for r in table.collect()) == sorted((f"A{i % 3}", i) for i in range(400))
