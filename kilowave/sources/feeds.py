@@ -83,15 +83,17 @@ def with_parsed_time(feed_points: DataFrame) -> DataFrame:
             .withColumn("value", finite("value")).drop("_t"))
 
 
-def parse_lines(feed_points: DataFrame) -> DataFrame:
+def parse_lines(feed_points: DataFrame, parts: int | None = None) -> DataFrame:
     """Lines hash-partitioned by batch, with ``ts``, ``reason`` and a finite ``value``.
 
+    ``parts`` sets the number of partitions (see ``workspace.partitions_for``); Spark chooses it by default.
+
     Instants are parsed before the shuffle, so the raw text never moves.  Exact copies of a line (same ``batch_id`` and ``line_no``) are kept here;
     the per-column latest-line step below removes them without a shuffle.
     """
     parsed = with_parsed_time(feed_points).select(
         "batch_id", "line_no", "area", "feed", "psr_code", "column_label", "ts", "value", "reason")
-    return parsed.repartition("batch_id")
+    return parsed.repartition("batch_id") if parts is None else parsed.repartition(parts, "batch_id")
 
 
 def quarantine(feed_points: DataFrame) -> DataFrame:
@@ -118,11 +120,13 @@ def collapse_batches(lines: DataFrame) -> DataFrame:
     (NULL counts as a label) passes that value through, NULL kept; with two or
     more labels the value is the sum of non-NULL values over labels, 0 when
     all are NULL.  ``line_no`` is the first kept label line.
+
+    Keys begin with what identifies a response, so one sort of the lines serves all steps.
     """
     valid = lines.where(F.col("reason").isNull()).withColumn(
         "label_key", F.coalesce(F.col("column_label"), F.lit(_NULL_LABEL))
     )
-    keys = ["batch_id", "area", "feed", "psr_code", "ts"]
+    keys = ["batch_id", "feed", "psr_code", "area", "ts"]
     per_label = valid.groupBy(*keys, "label_key").agg(F.max(F.struct("line_no", "value")).alias("w"))
     batch_feed = Window.partitionBy("batch_id", "feed", "psr_code")
     counted = per_label.withColumn("n_columns", F.size(F.collect_set("label_key").over(batch_feed)))
@@ -130,10 +134,10 @@ def collapse_batches(lines: DataFrame) -> DataFrame:
         F.min("w.line_no").alias("line_no"),
         F.max("n_columns").cast("int").alias("n_columns"),
         F.sum("w.value").alias("sum_value"),
-        F.max("w.value").alias("one_value"),
+        F.max(F.struct("w.value"))["value"].alias("one_value"),  # a struct keeps the order, a number would be hashed
     )
     return per_instant.select(
-        *keys,
+        "batch_id", "area", "feed", "psr_code", "ts",
         "line_no",
         "n_columns",
         F.when(F.col("n_columns") >= 2, F.coalesce(F.col("sum_value"), F.lit(0.0)))

@@ -127,11 +127,11 @@ def unused(spark: SparkSession, store: str, keep: int = 2) -> list[str]:
 
 
 def load_lines(spark: SparkSession, store: str, feed_points: DataFrame, feed_batches: DataFrame,
-               quarantine_path: str | None = None) -> DataFrame:
+               quarantine_path: str | None = None, parts: int | None = None) -> DataFrame:
     """Parse, validate and map raw lines, quarantine the bad ones, upsert the rest."""
     if quarantine_path is not None:
         feeds.quarantine(feed_points).write.mode("overwrite").parquet(quarantine_path)
-    rows = feeds.with_series_and_fetch_time(feeds.collapse_batches(feeds.parse_lines(feed_points)), feed_batches)
+    rows = feeds.with_series_and_fetch_time(feeds.collapse_batches(feeds.parse_lines(feed_points, parts)), feed_batches)
     return upsert(spark, store, rows)
 
 
@@ -146,11 +146,10 @@ def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list
     caller may upsert into it.
     """
     workspace.ensure_utc(spark)
+    lines = tables.read_table(spark, tables_dir, "feed_points")
     if store_path is not None:
-        fp, fb = batch_filter(tables.read_table(spark, tables_dir, "feed_points"),
-                              tables.read_table(spark, tables_dir, "feed_batches"),
-                              fetched_before=fetched_before, jobs=jobs)
-        return load_lines(spark, store_path, fp, fb, quarantine_path=f"{store_path}/_quarantine")
+        fp, fb = batch_filter(lines, tables.read_table(spark, tables_dir, "feed_batches"), fetched_before=fetched_before, jobs=jobs)
+        return load_lines(spark, store_path, fp, fb, f"{store_path}/_quarantine", workspace.partitions_for(spark, lines.count()))
     inputs = [tables.table_path(tables_dir, "feed_points"), tables.table_path(tables_dir, "feed_batches")]
     key = (spark.sparkContext.applicationId, workspace.input_stamp(spark, inputs), str(fetched_before),
            tuple(jobs or ()))
@@ -158,12 +157,12 @@ def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list
         return read_store(spark, _MEMO[key])
     store = workspace.new_dir(spark, "observations")
     fp, fb = batch_filter(
-        tables.read_table(spark, tables_dir, "feed_points"),
+        lines,
         tables.read_table(spark, tables_dir, "feed_batches"),
         fetched_before=fetched_before,
         jobs=jobs,
     )
-    out = load_lines(spark, store, fp, fb, quarantine_path=f"{store}/_quarantine")
+    out = load_lines(spark, store, fp, fb, f"{store}/_quarantine", workspace.partitions_for(spark, lines.count()))
     _MEMO[key] = store
     return out
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from builders import batches, feed_lines
+from kilowave import workspace
 from kilowave.sources import feeds, store
 
 NaN, INF = float("nan"), float("inf")
@@ -72,6 +73,15 @@ def test_collapse_sums_columns_and_keeps_single_column_nulls(spark):
     assert got[(12, 0)] == (7.0, 1, 1)
 
 
+def test_lines_are_sorted_once_and_partitions_follow_their_number(spark):
+    lines = feeds.parse_lines(feed_lines(spark, [(1, 1, "A", "day_ahead_price", None, None, "2024-01-01T00:00:00Z", 1.0)]), 3)
+    assert lines.rdd.getNumPartitions() == 3
+    plan = feeds.collapse_batches(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    rows = 1000 * workspace.ROWS_PER_TASK
+    assert workspace.partitions_for(spark, rows) == 1000 and workspace.partitions_for(spark, 2 * rows) == 2000
+
+
 def test_last_write_wins_per_area_series_and_instant(spark):
     ts = "2024-01-01T00:00:00Z"
     lines = feed_lines(spark, [
