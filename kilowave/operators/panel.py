@@ -82,20 +82,30 @@ def resample(obs: DataFrame, series: str, agg: str = "mean") -> DataFrame:
     return out.select("area", "ts", F.col("value").cast("double").alias("value"))
 
 
-def build_panel(obs: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
+def build_panel(obs: DataFrame, series: tuple[str, ...] = SERIES, parts: int | None = None) -> DataFrame:
     """Align the six series of every area on one hourly grid of hourly means.
 
     One row per (area, hour) in the union of the series' spans; a column is
     NULL where its series has no non-NULL value in the hour, or is absent.
     The pivot is a conditional aggregate over the hourly table, which is far
-    smaller than the raw store, so there is no six-way join.
+    smaller than the raw store, so there is no six-way join.  Observations of
+    an hour meet once, in ``parts`` partitions if given, for the means and the pivot.
     """
-    return align(hourly_by_series(obs.where(F.col("series").isin(list(series))), "mean"), series)
+    kept = obs.where(F.col("series").isin(list(series)))
+    hour = hour_of(F.col("ts"))
+    spans = kept.groupBy("area", "series").agg(hour_of(F.min("ts")).alias("lo"), hour_of(F.max("ts")).alias("hi"))
+    dealt = kept.select("area", "series", "ts", "value")
+    dealt = dealt.repartition("area", hour) if parts is None else dealt.repartition(parts, "area", hour)
+    return align(hourly_by_series(dealt, "mean"), series, spans)
 
 
-def align(hourly: DataFrame, series: tuple[str, ...] = SERIES) -> DataFrame:
-    """The panel of hourly values ``area, series, ts, value``; see ``build_panel``."""
-    spans = hourly.groupBy("area", "series").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+def align(hourly: DataFrame, series: tuple[str, ...] = SERIES, spans: DataFrame | None = None) -> DataFrame:
+    """The panel of hourly values ``area, series, ts, value``; see ``build_panel``.
+
+    ``spans`` holds the first and last hour of each series (``lo``, ``hi``), if they are known already.
+    """
+    if spans is None:
+        spans = hourly.groupBy("area", "series").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     grid = hour_grid(merge_spans(spans, ["area"]), ["area"])
     wide = hourly.groupBy("area", "ts").agg(
         *[F.max(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in series]

@@ -67,7 +67,11 @@ def hourly_panel(spark: SparkSession, tables_dir: str, history: bool = False) ->
     """Hourly panel of every area, stored partitioned by area; with ``history``, from before the feeds begin."""
     def build():
         obs = observations(spark, tables_dir)
-        return panel.build_panel(with_history(obs, tables.read_table(spark, tables_dir, "series_history")) if history else obs)
+        rows = obs.count()
+        if history:
+            older = tables.read_table(spark, tables_dir, "series_history")
+            obs, rows = with_history(obs, older), rows + older.count()
+        return panel.build_panel(obs, parts=workspace.partitions_for(spark, rows))
     df = _memo_table(spark, tables_dir, _table("hourly_panel", history), build, ["area"])
     return df.select("area", "ts", *SERIES)
 

@@ -127,3 +127,13 @@ def test_each_folder_of_a_partitioned_table_is_written_by_one_task(spark, tmp_pa
     table = workspace.materialize(rows, str(tmp_path / "t"), ["area"])
     assert len(table.inputFiles()) == 3
     assert sorted((r["area"], r["id"]) for r in table.collect()) == sorted((f"A{i % 3}", i) for i in range(400))
+
+
+def test_observations_move_once_for_hourly_means_and_pivot(spark):
+    rows = [("A", s, T0 + timedelta(minutes=15 * i), float(i)) for s in ("price", "solar") for i in range(8)]
+    obs = spark.createDataFrame(rows, "area string, series string, ts timestamp, value double")
+    built = panel.build_panel(obs, parts=5)
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    # besides the observations: the span of each series, the spans of an area, the hour grid
+    assert "REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 4
+    assert [(r["price"], r["solar"]) for r in built.orderBy("ts").collect()] == [(1.5, 1.5), (5.5, 5.5)]
