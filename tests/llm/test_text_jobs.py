@@ -134,6 +134,22 @@ def test_repeated_passages_match_a_plain_search(docs):
         assert got[r["doc_id"]]["n_spans"] == int((gone & ~np.concatenate([[False], gone])[: len(t)]).sum())
 
 
+@pytest.mark.parametrize("length, width", [(64, 8), (60, 4), (61, 1)])
+def test_passages_are_searched_word_by_word(monkeypatch, length, width):
+    searched, sort = [], repeats.suffix_order
+    monkeypatch.setattr(repeats, "suffix_order", lambda text, depth: searched.append(len(text)) or sort(text, depth))
+    draw = random.Random(length)
+    base = bytes(draw.randrange(97, 123) for _ in range(120))
+    # the anchor is at byte 50 of ``base``; texts begin and end at different bytes around it, and some are edited
+    cuts = [(draw.randrange(40), draw.randrange(90, 121)) for _ in range(20)]
+    texts = [base[a:b] if i % 3 else base[a : 45 - i % 2] + b"-" + base[46 - i % 2 : b] for i, (a, b) in enumerate(cuts)]
+    places = np.arange(len(texts)) << 40
+    got = repeats.repeated_starts(texts, np.array([50 - a for a, _ in cuts]), places, places < 0, length)
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    assert [g.tolist() for g in got] == [[i for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1] for t in texts]
+    assert searched[0] <= sum(map(len, texts)) / width
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     draw = random.Random(8)
     rows = [(i, "w " * draw.randrange(1, 80), None, draw.choice(["a", "b", "c", None]), 0, 0, 0) for i in range(2000)]
