@@ -71,16 +71,19 @@ def series_of(feed: Column, psr_code: Column) -> Column:
     return expr
 
 
+def parsed_instant(text: Column) -> Column:
+    """UTC instant of a line's text, NULL if it has none; only text that is not valid as it stands is trimmed."""
+    t = trimmed(text)
+    return F.when(text.rlike(INSTANT_TEXT), instant_of(text)).when(t.rlike(INSTANT_TEXT), instant_of(t))
+
+
 def with_parsed_time(feed_points: DataFrame) -> DataFrame:
     """Lines with ``ts`` (NULL when unparsable), ``reason`` and a finite ``value``; no shuffle."""
     t = trimmed(F.col("ts_text"))
-    ok = F.col("_t").rlike(INSTANT_TEXT)
-    parsed = F.when(ok, instant_of(F.col("_t")))
-    reason = (F.when(F.col("_t").isNull() | (F.col("_t") == ""), F.lit("empty"))
-              .when(~ok, F.lit("bad_format"))
-              .when(F.col("ts").isNull(), F.lit("impossible_instant")))
-    return (feed_points.withColumn("_t", t).withColumn("ts", parsed).withColumn("reason", reason)
-            .withColumn("value", finite("value")).drop("_t"))
+    reason = F.when(F.col("ts").isNull(), F.when(t.isNull() | (t == ""), F.lit("empty"))
+                    .when(~t.rlike(INSTANT_TEXT), F.lit("bad_format"))
+                    .otherwise(F.lit("impossible_instant")))
+    return feed_points.withColumn("ts", parsed_instant(F.col("ts_text"))).withColumn("reason", reason).withColumn("value", finite("value"))
 
 
 def parse_lines(feed_points: DataFrame, parts: int | None = None) -> DataFrame:
@@ -100,13 +103,12 @@ def quarantine(feed_points: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, one row per distinct (batch_id, line_no), with the reason.
 
     Read straight from the landed lines (a filtered scan of five columns), so
-    it never shuffles the valid lines: the filter needs one trim, one pattern
-    test and one assembly per line, and only the few failing lines are
-    classified and de-duplicated.
+    it never shuffles the valid lines: the filter needs one pattern test and
+    one assembly per line, and only the few failing lines are classified and
+    de-duplicated.
     """
-    t = trimmed(F.col("ts_text"))
     lines = feed_points.select("batch_id", "line_no", "area", "feed", "ts_text")
-    bad = lines.where(~F.coalesce(t.rlike(INSTANT_TEXT), F.lit(False)) | instant_of(t).isNull())
+    bad = lines.where(parsed_instant(F.col("ts_text")).isNull())
     return with_parsed_time(bad.withColumn("value", F.lit(None).cast("double"))).where(
         F.col("reason").isNotNull()).dropDuplicates(["batch_id", "line_no"]).select(
         "batch_id", "line_no", "area", "feed", "ts_text", "reason")
@@ -157,14 +159,15 @@ def with_series_and_fetch_time(collapsed: DataFrame, feed_batches: DataFrame) ->
     )
 
 
-def resolve_latest(rows: DataFrame) -> DataFrame:
+def resolve_latest(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Keep the last-written row per (area, series, ts) by (fetched_at, batch_id, line_no).
 
-    A hash aggregate with map-side partial aggregation: a hot area or instant
-    never collects its rows in one task before reduction.
+    Rows dealt by columns ``within`` do not move; these stay in the result, which is sorted by the first of
+    them, then by area, series and ts.
     """
     winner = F.max(F.struct("fetched_at", "batch_id", "line_no", "value")).alias("w")
-    return rows.groupBy("area", "series", "ts").agg(winner).select(
+    return rows.groupBy(*within[:1], "area", "series", "ts", *within[1:]).agg(winner).select(
+        *within,
         "area",
         "series",
         "ts",
@@ -175,9 +178,9 @@ def resolve_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def observation_rows(feed_points: DataFrame, feed_batches: DataFrame) -> DataFrame:
-    """Candidate observation rows (before resolving) from raw feed lines."""
-    return with_series_and_fetch_time(collapse_batches(parse_lines(feed_points)), feed_batches)
+def observation_rows(feed_points: DataFrame, feed_batches: DataFrame, parts: int | None = None) -> DataFrame:
+    """Candidate observation rows (before resolving) from raw feed lines, in ``parts`` partitions if given."""
+    return with_series_and_fetch_time(collapse_batches(parse_lines(feed_points, parts)), feed_batches)
 
 
 def nonfinite_report(feed_points: DataFrame) -> DataFrame:

@@ -80,14 +80,27 @@ def month(ts: str = "ts") -> Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
+#: Partitions for each slice of a month: with more slices, partitions are more even and files smaller.
+PARTITIONS_PER_SLICE = 8
+
+
+def dealt_by_month(rows: DataFrame, parts: int | None = None) -> DataFrame:
+    """``rows`` with their ``month`` and a ``slice`` of its areas; those of one slice lie together, in ``parts`` partitions if given."""
+    slices = 1 + (parts or 0) // PARTITIONS_PER_SLICE
+    keyed = rows.select("*", month().alias("month"), F.pmod(F.xxhash64("area"), F.lit(slices)).cast("int").alias("slice"))
+    return keyed.repartition("month", "slice") if parts is None else keyed.repartition(parts, "month", "slice")
+
+
 def write_version(spark: SparkSession, store: str, rows: DataFrame, untouched: dict[str, str]) -> DataFrame:
-    """Commit ``rows`` (one per key, whole months) beside the ``untouched`` months as the next version and return it."""
+    """Commit ``rows`` beside the ``untouched`` months as the next version and return it.
+
+    ``rows`` hold one row per key and whole months, dealt by month (see ``dealt_by_month``).
+    """
     done = versions(spark, store)
     version = f"v{int(done[-1][1:]) + 1 if done else 1:06d}"
     written = f"{version}-{uuid.uuid4().hex[:8]}"  # a write that failed leaves a folder that no manifest names
     (
-        rows.select(*OBS_COLUMNS, month().alias("month"), F.lit(written).alias("written"))
-        .repartitionByRange("month", "area", "series", "ts")
+        rows.select(*OBS_COLUMNS, "month", F.lit(written).alias("written"))
         .sortWithinPartitions("month", "area", "series", "ts")
         .write.mode("append")
         .partitionBy("month", "written")
@@ -100,7 +113,7 @@ def write_version(spark: SparkSession, store: str, rows: DataFrame, untouched: d
     return read_months(spark, store, folders)
 
 
-def upsert(spark: SparkSession, store: str, new_rows: DataFrame, whole_batches: bool = False) -> DataFrame:
+def upsert(spark: SparkSession, store: str, new_rows: DataFrame, whole_batches: bool = False, parts: int | None = None) -> DataFrame:
     """Merge candidate rows into the store as a new version; last write wins.
 
     New keys are inserted; an existing key takes the new row when it was
@@ -108,13 +121,15 @@ def upsert(spark: SparkSession, store: str, new_rows: DataFrame, whole_batches:
     batch leaves the contents unchanged (a version is still committed, equal to the last one).
     With ``whole_batches``, ``new_rows`` come from all lines of their fetches so far
     and replace what earlier, partial deliveries of the same fetch had left.
+    ``parts`` sets the number of partitions; Spark chooses it by default.
     """
     known = manifest(spark, store)
     touched = {r["month"] for r in new_rows.select(month().alias("month")).distinct().collect()} if known else set()
     current = read_months(spark, store, {m: f for m, f in known.items() if m in touched})
     if whole_batches:
         current = current.join(new_rows.select("area", "series", "ts", "batch_id"), ["area", "series", "ts", "batch_id"], "left_anti")
-    merged = feeds.resolve_latest(current.unionByName(new_rows.select(*OBS_COLUMNS)))
+    rows = dealt_by_month(current.unionByName(new_rows.select(*OBS_COLUMNS)), parts)
+    merged = feeds.resolve_latest(rows, within=("month", "slice"))
     return write_version(spark, store, merged, {m: f for m, f in known.items() if m not in touched})
 
 
@@ -131,8 +146,7 @@ def load_lines(spark: SparkSession, store: str, feed_points: DataFrame, feed_bat
     """Parse, validate and map raw lines, quarantine the bad ones, upsert the rest."""
     if quarantine_path is not None:
         feeds.quarantine(feed_points).write.mode("overwrite").parquet(quarantine_path)
-    rows = feeds.with_series_and_fetch_time(feeds.collapse_batches(feeds.parse_lines(feed_points, parts)), feed_batches)
-    return upsert(spark, store, rows)
+    return upsert(spark, store, feeds.observation_rows(feed_points, feed_batches, parts), parts=parts)
 
 
 def ingest(spark: SparkSession, tables_dir: str, fetched_before=None, jobs: list[str] | None = None,

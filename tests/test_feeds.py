@@ -82,6 +82,12 @@ def test_lines_are_sorted_once_and_partitions_follow_their_number(spark):
     assert workspace.partitions_for(spark, rows) == 1000 and workspace.partitions_for(spark, 2 * rows) == 2000
 
 
+def test_candidate_rows_move_once_and_are_sorted_once_for_the_store(spark):
+    rows = feeds.resolve_latest(store.dealt_by_month(spark.createDataFrame([], store.OBSERVATIONS), 3), within=("month", "slice"))
+    plan = rows.sortWithinPartitions("month", "area", "series", "ts")._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
 def test_last_write_wins_per_area_series_and_instant(spark):
     ts = "2024-01-01T00:00:00Z"
     lines = feed_lines(spark, [
