@@ -23,21 +23,23 @@ def merge_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_panel_of(observations(spark, tables_dir))
 
 
-def revisions_of(deliveries: DataFrame) -> DataFrame:
+def revisions_of(deliveries: DataFrame, parts: int | None = None) -> DataFrame:
     """Per (area, series), how often and how far the last delivered value differs from the first.
 
     ``deliveries`` are candidate rows of the store, one per fetch and instant.  NULL differs from any
-    number and equals NULL.
+    number and equals NULL.  Deliveries of an instant meet once, in ``parts`` partitions if given.
     """
     delivery = F.struct("fetched_at", "batch_id", "line_no", "value")
-    instants = deliveries.groupBy("area", "series", "ts").agg(
-        F.min(delivery).alias("first"), F.max(delivery).alias("last"), F.count_distinct("batch_id").alias("n"))
+    keys = ["area", "series", "ts"]
+    dealt = deliveries.repartition(*keys) if parts is None else deliveries.repartition(parts, *keys)
+    instants = dealt.groupBy(*keys).agg(
+        F.min(delivery).alias("first"), F.max(delivery).alias("last"), (F.min("batch_id") < F.max("batch_id")).alias("again"))
     was, now = F.col("first.value"), F.col("last.value")
     revised = F.coalesce(F.abs(now - was) > SAME, was.isNull() != now.isNull())
     delay = (F.unix_micros("last.fetched_at") - F.unix_micros("first.fetched_at")) / 3.6e9
     return instants.groupBy("area", "series").agg(
         F.count(F.lit(1)).alias("instants"),
-        F.count_if(F.col("n") > 1).alias("redelivered"),
+        F.count_if("again").alias("redelivered"),
         F.count_if(revised).alias("revised"),
         F.count_if(revised & now.isNull()).alias("withdrawn"),
         F.avg(F.when(revised, F.abs(now - was))).alias("mean_abs_change"),
@@ -47,8 +49,9 @@ def revisions_of(deliveries: DataFrame) -> DataFrame:
 def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the values of each series can be trusted when they first arrive."""
     workspace.ensure_utc(spark)
-    return revisions_of(feeds.observation_rows(tables.read_table(spark, tables_dir, "feed_points"),
-                                               tables.read_table(spark, tables_dir, "feed_batches")))
+    lines = tables.read_table(spark, tables_dir, "feed_points")
+    parts = workspace.partitions_for(spark, lines.count())
+    return revisions_of(feeds.observation_rows(lines, tables.read_table(spark, tables_dir, "feed_batches"), parts), parts)
 
 
 def _usual_price(known: str, hour: F.Column) -> F.Column:

@@ -24,6 +24,12 @@ def test_revisions_compare_the_last_delivery_with_the_first(spark):
     assert [tuple(r) for r in revision_jobs.revisions_of(rows).collect()] == [("A", "price", 5, 4, 2, 1, 2.5, 2.5)]
 
 
+def test_deliveries_of_an_instant_meet_once_in_the_given_partitions(spark):
+    plan = revision_jobs.revisions_of(spark.createDataFrame([], ROWS), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "series#" in plan and plan.count(", 3), REPARTITION_BY_NUM") == 1
+    assert plan.count("Exchange ") == 2  # one for instants, one for the few rows of each series
+
+
 def test_backtest_uses_only_what_had_landed(spark):
     first_day = [("A", "price", at(h), 10.0 + h, 1, h, at(0)) for h in range(13) if h != 12]
     # noon is missing until a correction lands after the origin; another hour is revised after it
