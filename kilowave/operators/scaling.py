@@ -10,27 +10,69 @@ after a size check.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _long(rows: DataFrame, features: list[str], keys) -> DataFrame:
+    """``keys..., feature, v``: one row for each value."""
+    return rows.select(*keys, F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
+                                                  for f in features])).alias("s")).select(*keys, "s.feature", "s.v")
+
+
+def _by_quartiles(fitted: DataFrame, keys) -> DataFrame:
+    return fitted.select(*keys, "feature", F.col("q")[1].alias("center"), (F.col("q")[2] - F.col("q")[0]).alias("scale"))
+
+
+def _spread_or_one(fitted: DataFrame) -> DataFrame:
+    return fitted.withColumn("scale", F.when(F.col("scale") == 0, F.lit(1.0)).otherwise(F.col("scale")))
+
+
+def quartiles(values: np.ndarray) -> list[float] | None:
+    """Exact quartiles with linear interpolation; None without values."""
+    if not len(values):
+        return None
+    at = np.array(QUARTILES) * (len(values) - 1)
+    low, high = np.floor(at).astype(int), np.ceil(at).astype(int)
+    placed = np.partition(values, np.unique([low, high]))
+    between = (high - at) * placed[low] + (at - low) * placed[high]
+    return np.where(placed[low] == placed[high], placed[low], between).tolist()
+
+
+def key_quartiles(rows: DataFrame, features: list[str], keys) -> DataFrame:
+    """``keys..., feature, q``: the rows of a key, one area's hours, meet in one place and are read column by column."""
+    def found(table: pa.Table) -> pa.Table:
+        first = {k: pa.array([table[k][0].as_py()] * len(features), table[k].type) for k in keys}
+        q = [quartiles(table[f].drop_null().to_numpy()) for f in features]
+        return pa.table(first | {"feature": features, "q": pa.array(q, pa.list_(pa.float64()))})
+
+    types = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
+    values = rows.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
+    return values.groupBy(*keys).applyInArrow(found, f"{types}, feature string, q array<double>")
 
 
 def fit_scaler(df: DataFrame, features: list[str], kind: str = "standard", split_col: str = "split",
                train: str = "train", keys=("area",)) -> DataFrame:
     """Fit a per-key scaler on rows tagged ``train``; returns the long scaler table."""
     rows = df.where(F.col(split_col) == train) if split_col in df.columns else df
-    long = rows.select(*keys, F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                                           F.col(f).cast("double").alias("v")) for f in features]))
-                       .alias("s")).select(*keys, "s.feature", "s.v")
     if kind == "standard":
-        fitted = long.groupBy(*keys, "feature").agg(F.avg("v").alias("center"), F.stddev_pop("v").alias("scale"))
+        fitted = _long(rows, features, keys).groupBy(*keys, "feature").agg(F.avg("v").alias("center"), F.stddev_pop("v").alias("scale"))
     elif kind == "robust":
-        q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        fitted = long.groupBy(*keys, "feature").agg(q.alias("q")).select(
-            *keys, "feature", F.col("q")[1].alias("center"), (F.col("q")[2] - F.col("q")[0]).alias("scale"))
+        fitted = _by_quartiles(key_quartiles(rows, features, keys), keys)
     else:
         raise ValueError(f"unknown scaler {kind!r}; use standard or robust")
-    return fitted.withColumn("scale", F.when(F.col("scale") == 0, F.lit(1.0)).otherwise(F.col("scale")))
+    return _spread_or_one(fitted)
+
+
+def fit_pooled_scaler(df: DataFrame, features: list[str]) -> DataFrame:
+    """``feature, center, scale`` of a robust scaler fitted on the ``train`` rows of all keys together."""
+    q = F.percentile(F.col("v"), F.array(*map(F.lit, QUARTILES)))
+    found = _long(df.where(F.col("split") == "train"), features, ()).groupBy("feature").agg(q.alias("q"))
+    return _spread_or_one(_by_quartiles(found, ()))
 
 
 def pooled_values(pooled: DataFrame) -> dict[str, tuple[float, float]]:

@@ -47,8 +47,8 @@ PREDICTION_SCHEMA = StructType([StructField("area", StringType()), StructField("
 def fit_model_scaler(spark: SparkSession, rows: DataFrame, names: list[str]) -> DataFrame:
     """Per-area robust scaler fitted on train rows, plus a pooled row set (area NULL) for areas without any."""
     per_area = scaling.fit_scaler(rows, names, "robust")
-    pooled = scaling.fit_scaler(rows.withColumn("_all", F.lit(None).cast("string")), names, "robust", keys=("_all",))
-    both = per_area.unionByName(pooled.withColumnRenamed("_all", "area"))
+    pooled = scaling.fit_pooled_scaler(rows, names)
+    both = per_area.unionByName(pooled.withColumn("area", F.lit(None).cast("string")))
     return workspace.materialize(both, workspace.new_dir(spark, "gbt-scaler"))
 
 

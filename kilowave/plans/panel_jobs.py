@@ -7,6 +7,7 @@ area's zone and calendar, and return the feature columns beside
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from kilowave.plans.jobs import (
     with_tz,
 )
 
+# Quartiles are found on Python workers, which need no installed copy of this package for it.
+cloudpickle.register_pickle_by_value(scaling)
+
 
 def _ts(text: str):
     return F.lit(text).cast("timestamp")

@@ -118,3 +118,16 @@ def test_correlation_guards(spark):
     assert c == pytest.approx(0.9933992677987828)
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert const.agg(evaluation.correlation(F.col("x"), F.col("y"))).first()[0] is None
+
+
+def test_quartiles_of_a_key_are_exact_and_read_its_rows_once(spark):
+    values = [(key, float(i * i % 17), None if i % 3 else float("nan") if i == 6 else i / 7, None) for key in ("A", None) for i in range(23)]
+    rows = spark.createDataFrame(values, "area string, x double, gaps double, none double")
+    fitted = scaling.fit_scaler(rows, ["x", "gaps", "none"], "robust")
+    got = {(r["area"], r["feature"]): (r["center"], r["scale"]) for r in fitted.collect()}
+    q = {c: F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in ("x", "gaps")}
+    want = rows.where("area = 'A'").agg(*q.values()).first()
+    for area in ("A", None):
+        assert got[area, "none"] == (None, None)
+        assert all(got[area, c] == (want[c][1], want[c][2] - want[c][0]) for c in q)
+    assert "Generate" not in fitted._jdf.queryExecution().optimizedPlan().toString()  # no row for each value
