@@ -150,6 +150,14 @@ def test_passages_are_searched_word_by_word(monkeypatch, length, width):
     assert searched[0] <= sum(map(len, texts)) / width
 
 
+def test_surroundings_to_search_are_found_without_a_join(docs, monkeypatch):
+    plans, store = {}, repeats.tables.store
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(repeats.tables, "store", lambda df, name: plans.update({name: plan(df)}) or store(df, name))
+    repeats.without_repeats(docs, length=50, gram=20)
+    assert "Join" not in plans["to-search"]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     draw = random.Random(8)
     rows = [(i, "w " * draw.randrange(1, 80), None, draw.choice(["a", "b", "c", None]), 0, 0, 0) for i in range(2000)]
